@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Time order of matches: dated matches first by date, then by id.
-TIME_ORDER = [F.col("match_date").asc_nulls_last(), F.col("match_id").asc()]
+
+
+def time_order() -> list[Column]:
+    """Time order of matches: dated matches first by date, then by id."""
+    return [F.col("match_date").asc_nulls_last(), F.col("match_id").asc()]
 STRENGTH_GD_WEIGHT = 0.25
 
 
@@ -70,7 +73,7 @@ def team_match_long(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
 
 def team_history_window(frame_start, frame_end=-1):
     """Rows of the same (league, team) before the current one, in time order."""
-    return (Window.partitionBy("league", "team").orderBy(*TIME_ORDER)
+    return (Window.partitionBy("league", "team").orderBy(*time_order())
             .rowsBetween(frame_start, frame_end))
 
 
@@ -147,7 +150,7 @@ def referee_prematch(matches: DataFrame) -> DataFrame:
     """
     total = (F.col("fthg") + F.col("ftag")).cast("double")
     overall = matches.agg(F.avg(total).alias("_overall"))
-    w = (Window.partitionBy("referee").orderBy(*TIME_ORDER)
+    w = (Window.partitionBy("referee").orderBy(*time_order())
          .rowsBetween(Window.unboundedPreceding, -1))
     earlier = F.count("*").over(w)
     known = F.col("referee").isNotNull() & (earlier > 0)

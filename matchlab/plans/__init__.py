@@ -11,7 +11,7 @@ import importlib
 from collections.abc import Callable
 
 JOB_MODULES = [
-    "events", "shots", "qualifiers", "matches", "teams", "market", "players", "profiles",
+    "events", "shots", "qualifiers", "matches", "market", "players", "profiles",
     "ingest", "features", "models", "identity",
 ]
 
