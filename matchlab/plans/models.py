@@ -11,12 +11,18 @@ import json
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlab.functions.stats import NORMAL_975, chi2_sf, normal_two_sided_p
 from matchlab.ml import logistic as lg
+from matchlab.ml.diagnostics import vif_table
 from matchlab.ml.shots import XG_FEATURES, located_shots, with_time_split, xg_features
 from matchlab.operators import market as mk
+from matchlab.operators import shots as so
+from matchlab.operators.matches import time_positions
 from matchlab.session import cut_lineage, scratch_path
 from matchlab.sources.tables import load_current_matches, load_events
 
@@ -90,3 +96,83 @@ def xg_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_xg(shots.where(F.col("split") == "train"))
     return spark.createDataFrame(coefficient_table(model, XG_FEATURES),
                                  "term STRING, coefficient DOUBLE, odds_ratio DOUBLE")
+
+
+VIF_COLUMNS = ["hs", "hst", "hc", "hf", "hy", "hr"]
+HOME_GOALS_FEATURES = ["hs", "hst", "hc", "hf", "hy", "hr"]
+ODDS = ["b365h", "b365d", "b365a"]
+# Shot features of the full logit: geometry, big chance, pressure, build-up and first touch.
+FULL_SHOT_FEATURES = ["distance", "angle", "big_chance", "defensive_pressure", "buildup_passes",
+                      "buildup_unique_players", "buildup_decentralized", "first_touch"]
+
+
+def impute_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main-bookmaker odds filled with training medians and standardised by training statistics.
+
+    Training rows are the earliest 80% of current matches in time order.
+    """
+    matches = load_current_matches(spark, base_dir)
+    positions = time_positions(matches)
+    n = positions.count()
+    rows = matches.join(positions, "match_id")
+    train = rows.where(F.col("position") < int(0.8 * n))
+    step = lg.scaling_transformer(lg.training_scaling(train, ODDS))
+    return step.transform(rows).select("match_id", *[F.col(f"{c}{lg.SCALED_SUFFIX}").alias(f"z_{c}") for c in ODDS])
+
+
+def vif(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance inflation factor and severity band of each home match statistic."""
+    rows = vif_table(load_current_matches(spark, base_dir), VIF_COLUMNS)
+    return spark.createDataFrame(rows, "feature STRING, vif DOUBLE, band STRING")
+
+
+def home_goals_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OLS of home goals on same-match home statistics: coefficients, in-sample R^2 and RMSE."""
+    cols = HOME_GOALS_FEATURES + ["fthg"]
+    m = load_current_matches(spark, base_dir).dropna(subset=cols).select(*cols)
+    model = lg.fit_linear(m, HOME_GOALS_FEATURES, "fthg")
+    lr = lg.last_stage(model)
+    rows = [("intercept", float(lr.intercept))]
+    rows += [(f, float(w)) for f, w in zip(HOME_GOALS_FEATURES, lr.coefficients.toArray())]
+    rows += [("r2", float(lr.summary.r2)), ("rmse", float(lr.summary.rootMeanSquaredError))]
+    return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE")
+
+
+def full_shot_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model shots with the four xG features plus defensive pressure and build-up, and the time split."""
+    events = load_events(spark, base_dir, "match_id", "minute", "second", "team_name", "event_type", "outcome",
+                         "player_id", "is_shot", "is_goal", "x", "y", "qualifiers")
+    base = split_shots(spark, base_dir)
+    pressure = so.defensive_pressure(events).withColumnRenamed("id", "shot_id")
+    buildup = so.buildup_window(events).withColumnRenamed("id", "shot_id")
+    return cut_lineage(base.join(pressure, "shot_id", "left").join(buildup, "shot_id", "left"))
+
+
+def logit_inference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unpenalised logit of goal on raw shot features of the training shots, with inference.
+
+    Per term: coefficient, standard error, z, two-sided p and 95% interval;
+    per model (on every row): n, log-likelihood, null log-likelihood,
+    McFadden R^2 and the likelihood-ratio p-value.
+    """
+    train = full_shot_features(spark, base_dir).where(F.col("split") == "train")
+    data = VectorAssembler(inputCols=FULL_SHOT_FEATURES, outputCol="features").transform(
+        train.select(*FULL_SHOT_FEATURES, F.col("is_goal").cast("double").alias("label")))
+    glr = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=100, tol=1e-10, regParam=0.0)
+    model = glr.fit(data)
+    s = model.summary
+    names = FULL_SHOT_FEATURES + ["intercept"]
+    estimates = [float(v) for v in model.coefficients.toArray()] + [float(model.intercept)]
+    ses = [float(v) for v in s.coefficientStandardErrors]
+    ll, ll0 = -s.deviance / 2.0, -s.nullDeviance / 2.0
+    df_model = len(FULL_SHOT_FEATURES)
+    llr_p = chi2_sf(s.nullDeviance - s.deviance, df_model)
+    rows = []
+    for name, b, se in zip(names, estimates, ses):
+        z = b / se if se > 0 else float("nan")
+        rows.append((name, b, se, z, normal_two_sided_p(z), b - NORMAL_975 * se, b + NORMAL_975 * se,
+                     int(s.numInstances), ll, ll0, 1.0 - ll / ll0 if ll0 else None, llr_p))
+    return spark.createDataFrame(rows, "term STRING, coefficient DOUBLE, std_error DOUBLE, z DOUBLE, "
+                                       "p_value DOUBLE, ci_low DOUBLE, ci_high DOUBLE, n BIGINT, "
+                                       "log_likelihood DOUBLE, null_log_likelihood DOUBLE, "
+                                       "mcfadden_r2 DOUBLE, llr_p_value DOUBLE")

@@ -52,3 +52,56 @@ def test_xg_model_matches_newton_fit(spark, root, dataset):
     test = models.xg_model_training(spark, base).toPandas()
     assert len(test) == shots.where(F.col("split") == "test").count()
     assert ((test["xg"] >= 0.5).astype(int) == test["predicted"]).all()
+
+
+def _current_matches(root, dataset):
+    from tests.conftest import duck_for
+    return duck_for(f"{root}/{dataset}").execute(
+        "SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1").df()
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_vif_matches_per_column_regressions(spark, root, dataset):
+    m = _current_matches(root, dataset).dropna(subset=models.VIF_COLUMNS)
+    X = m[models.VIF_COLUMNS].astype(float).to_numpy()
+    got = {r["feature"]: r["vif"] for r in models.vif(spark, f"{root}/{dataset}").collect()}
+    for j, col in enumerate(models.VIF_COLUMNS):
+        others = np.hstack([np.delete(X, j, axis=1), np.ones((len(X), 1))])
+        beta, *_ = np.linalg.lstsq(others, X[:, j], rcond=None)
+        resid = X[:, j] - others @ beta
+        unexplained = (resid @ resid) / ((X[:, j] - X[:, j].mean()) @ (X[:, j] - X[:, j].mean()))
+        expected = np.inf if unexplained < 1e-10 else 1 / unexplained
+        assert got[col] == pytest.approx(expected, rel=1e-6), col
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_home_goals_model_matches_least_squares(spark, root, dataset):
+    cols = models.HOME_GOALS_FEATURES
+    m = _current_matches(root, dataset).dropna(subset=cols + ["fthg"])
+    A = np.hstack([np.ones((len(m), 1)), m[cols].astype(float).to_numpy()])
+    y = m["fthg"].astype(float).to_numpy()
+    beta, *_ = np.linalg.lstsq(A, y, rcond=None)
+    resid = y - A @ beta
+    got = {r["term"]: r["coefficient"] for r in models.home_goals_model(spark, f"{root}/{dataset}").collect()}
+    for term, value in zip(["intercept"] + cols, beta):
+        assert got[term] == pytest.approx(value, rel=1e-6, abs=1e-8), term
+    assert got["rmse"] == pytest.approx(np.sqrt(resid @ resid / len(y)), rel=1e-6)
+    assert got["r2"] == pytest.approx(1 - resid @ resid / ((y - y.mean()) @ (y - y.mean())), rel=1e-6)
+
+
+def test_logit_inference_matches_unpenalised_newton(spark, root):
+    base = f"{root}/sf0.01"
+    train = models.full_shot_features(spark, base).where(F.col("split") == "train").toPandas()
+    X = train[models.FULL_SHOT_FEATURES].astype(float).to_numpy()
+    y = train["is_goal"].astype(float).to_numpy()
+    beta = newton_logistic(X, y, penalised=False)
+    got = {r["term"]: r for r in models.logit_inference(spark, base).collect()}
+    for term, value in zip(models.FULL_SHOT_FEATURES + ["intercept"], beta):
+        assert got[term]["coefficient"] == pytest.approx(value, rel=1e-4, abs=1e-6), term
+    A = np.hstack([X, np.ones((len(X), 1))])
+    mu = 1 / (1 + np.exp(-A @ beta))
+    ll = np.sum(y * np.log(mu) + (1 - y) * np.log(1 - mu))
+    assert got["intercept"]["log_likelihood"] == pytest.approx(ll, rel=1e-6)
+    se = np.sqrt(np.diag(np.linalg.inv(A.T @ (A * (mu * (1 - mu))[:, None]))))
+    for term, value in zip(models.FULL_SHOT_FEATURES + ["intercept"], se):
+        assert got[term]["std_error"] == pytest.approx(value, rel=1e-3), term
