@@ -105,3 +105,31 @@ def test_logit_inference_matches_unpenalised_newton(spark, root):
     se = np.sqrt(np.diag(np.linalg.inv(A.T @ (A * (mu * (1 - mu))[:, None]))))
     for term, value in zip(models.FULL_SHOT_FEATURES + ["intercept"], se):
         assert got[term]["std_error"] == pytest.approx(value, rel=1e-3), term
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_pca_matches_numpy_eigen(spark, root, dataset):
+    from matchlab.plans import roles
+    rates = roles.standardised_rates(spark, f"{root}/{dataset}").toPandas().sort_values("id")
+    Z = rates[[f"{c}__z" for c in roles.RATES]].to_numpy()
+    vals, vecs = np.linalg.eigh(np.cov(Z, rowvar=False))
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    got = roles.player_pca(spark, f"{root}/{dataset}").toPandas().sort_values("id")
+    for j in range(2):
+        v = vecs[:, j] if vecs[np.argmax(np.abs(vecs[:, j])), j] >= 0 else -vecs[:, j]
+        assert np.allclose(got[f"pc{j + 1}"].to_numpy(), Z @ v, atol=1e-6)
+        assert got[f"ev{j + 1}"].iloc[0] == pytest.approx(vals[j] / vals.sum(), rel=1e-6)
+
+
+def test_role_clusters_cover_every_regular_player(spark, root):
+    from matchlab.plans import roles
+    base = f"{root}/sf0.01"
+    assigned = roles.player_roles(spark, base).toPandas()
+    regular = roles.standardised_rates(spark, base).count()
+    assert len(assigned) == regular and assigned["id"].is_unique
+    assert sorted(assigned["cluster"].unique()) == list(range(roles.ROLES))
+    profiles = roles.player_role_clusters(spark, base).toPandas()
+    assert profiles["players"].sum() == regular
+    sizes = profiles.sort_values("cluster")["players"].tolist()
+    assert sizes == sorted(sizes, reverse=True)
