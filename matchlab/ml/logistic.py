@@ -40,9 +40,20 @@ class Scaling:
     sd: float
 
 
-def training_scaling(train: DataFrame, features: list[str]) -> list[Scaling]:
-    """Median, then mean and population sd of the median-filled values, per feature, in one pass each."""
-    medians = train.agg(*[F.median(F.col(f).cast("double")).alias(f) for f in features]).first()
+APPROX_ACCURACY = 1_000_000
+
+
+def training_scaling(train: DataFrame, features: list[str], exact_median: bool = True) -> list[Scaling]:
+    """Median, then mean and population sd of the median-filled values, per feature, in one pass each.
+
+    The exact median keeps a count per distinct value, right for tables of
+    matches or players; event-sized tables pass ``exact_median=False`` for a
+    bounded-memory quantile sketch (rank error about 1e-6).
+    """
+    def median(c):
+        return F.median(c) if exact_median else F.percentile_approx(c, 0.5, APPROX_ACCURACY)
+
+    medians = train.agg(*[median(F.col(f).cast("double")).alias(f) for f in features]).first()
     filled = [F.coalesce(F.col(f).cast("double"), F.lit(medians[f] if medians[f] is not None else 0.0))
               for f in features]
     moments = train.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(filled)],
@@ -68,13 +79,18 @@ def scaled_names(features: list[str]) -> list[str]:
 
 def fit_logistic(train: DataFrame, features: list[str], label: str, c: float = 1.0,
                  weight: str | None = None, scale: bool = True, penalised: bool = True,
-                 family: str = "binomial", max_iter: int = MAX_ITER) -> PipelineModel:
-    """Fit [fill-and-scale,] assemble and L2 logistic (or unpenalised) on ``train``."""
+                 family: str = "binomial", max_iter: int = MAX_ITER,
+                 unscaled: list[str] | None = None, exact_median: bool = True) -> PipelineModel:
+    """Fit [fill-and-scale,] assemble and L2 logistic (or unpenalised) on ``train``.
+
+    ``unscaled`` columns (e.g. one-hot dummies) join the features as they are.
+    """
     stages = []
     cols = features
     if scale:
-        stages.append(scaling_transformer(training_scaling(train, features)))
+        stages.append(scaling_transformer(training_scaling(train, features, exact_median)))
         cols = scaled_names(features)
+    cols = cols + list(unscaled or [])
     stages.append(VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"))
     total_weight = (train.agg(F.sum(F.col(weight).cast("double"))).first()[0] if weight
                     else float(train.count()))

@@ -120,24 +120,30 @@ def clutch_ratio(long: DataFrame, goal_timing: DataFrame, n: int = 5, min_prior:
                        F.when(enough & (early > 0), late / early).cast("double").alias("clutch_ratio"))
 
 
-def team_strength(long: DataFrame, gd_weight: float = STRENGTH_GD_WEIGHT) -> DataFrame:
+def team_strength(long: DataFrame, gd_weight: float = STRENGTH_GD_WEIGHT,
+                  with_goal_difference: bool = False) -> DataFrame:
     """Per match: each side's points and goal difference per game before it, and a rating.
 
     rating = ppg + 0.25 gdpg over all earlier matches of the team (0 before the
     first). The two sides are folded back to one row per match by a group-by
-    on match id.
+    on match id. ``with_goal_difference`` adds each side's gdpg.
     """
     w = team_history_window(Window.unboundedPreceding)
     ppg = F.coalesce(F.avg("points").over(w), F.lit(0.0))
     gdpg = F.coalesce(F.avg(F.col("goals_for") - F.col("goals_against")).over(w), F.lit(0.0))
-    sides = long.select("match_id", "is_home", ppg.alias("ppg"), (ppg + gd_weight * gdpg).alias("rating"))
+    sides = long.select("match_id", "is_home", ppg.alias("ppg"), gdpg.alias("gdpg"),
+                        (ppg + gd_weight * gdpg).alias("rating"))
     home, away = F.col("is_home") == 1, F.col("is_home") == 0
-    per_match = sides.groupBy("match_id").agg(
+    aggs = [
         F.max(F.when(home, F.col("rating"))).alias("home_strength_rating"),
         F.max(F.when(away, F.col("rating"))).alias("away_strength_rating"),
         F.max(F.when(home, F.col("ppg"))).alias("home_points_per_game_pre"),
         F.max(F.when(away, F.col("ppg"))).alias("away_points_per_game_pre"),
-    )
+    ]
+    if with_goal_difference:
+        aggs += [F.max(F.when(home, F.col("gdpg"))).alias("home_goal_diff_per_game_pre"),
+                 F.max(F.when(away, F.col("gdpg"))).alias("away_goal_diff_per_game_pre")]
+    per_match = sides.groupBy("match_id").agg(*aggs)
     return per_match.withColumn(
         "strength_rating_diff", F.col("home_strength_rating") - F.col("away_strength_rating"))
 

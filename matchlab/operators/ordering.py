@@ -67,14 +67,13 @@ def match_offsets(rows: DataFrame) -> DataFrame:
     return j.select(m["match_date"], "match_id", "n", (F.col("_day_offset") + F.col("_within")).alias("before"))
 
 
-def time_split_flag(rows: DataFrame, fraction: float = 0.8, id_col: str = "id") -> Column:
-    """A boolean column: true for the first floor(fraction * n) rows in (match_date, match_id, id) order.
+def before_position(rows: DataFrame, k: int, id_col: str = "id", n: int | None = None) -> Column:
+    """A boolean column: true for the first ``k`` rows in (match_date, match_id, id) order.
 
     ``rows`` needs match_date, match_id and ``id_col``. The cut is computed
     eagerly (a few small aggregates) and returned as a constant comparison.
     """
-    n = rows.count()
-    k = int(fraction * n)
+    n = rows.count() if n is None else n
     if k <= 0:
         return F.lit(False)
     if k >= n:
@@ -93,3 +92,25 @@ def time_split_flag(rows: DataFrame, fraction: float = 0.8, id_col: str = "id")
         earlier_match = (date < F.lit(cut_date)) | ((date == F.lit(cut_date)) & (F.col("match_id") < cut["match_id"]))
         same_match = (date == F.lit(cut_date)) & (F.col("match_id") == cut["match_id"])
     return F.coalesce(earlier_match | (same_match & (F.col(id_col) < F.lit(cut_id))), F.lit(False))
+
+
+def time_split_flag(rows: DataFrame, fraction: float = 0.8, id_col: str = "id") -> Column:
+    """True for the first floor(fraction * n) rows in (match_date, match_id, id) order."""
+    n = rows.count()
+    return before_position(rows, int(fraction * n), id_col, n)
+
+
+def time_blocks(rows: DataFrame, blocks: int, id_col: str = "id") -> Column:
+    """0-based block of each row when rows in time order are cut into ``blocks`` consecutive parts.
+
+    The first n mod blocks parts hold one row more, as in stratified folds
+    without shuffling.
+    """
+    n = rows.count()
+    sizes = [n // blocks + (1 if i < n % blocks else 0) for i in range(blocks)]
+    block = F.lit(0)
+    edge = 0
+    for size in sizes[:-1]:
+        edge += size
+        block = block + (~before_position(rows, edge, id_col, n)).cast("int")
+    return block

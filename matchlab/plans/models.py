@@ -23,7 +23,7 @@ from matchlab.ml.shots import XG_FEATURES, located_shots, with_time_split, xg_fe
 from matchlab.operators import market as mk
 from matchlab.operators import shots as so
 from matchlab.operators.matches import time_positions
-from matchlab.session import cut_lineage, scratch_path
+from matchlab.session import cut_lineage, scratch_path, sized_for_fitting
 from matchlab.sources.tables import load_current_matches, load_events
 
 XG_C = 1.0
@@ -33,7 +33,7 @@ def split_shots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model shots with features and their 80/20 time split, materialised once."""
     events = load_events(spark, base_dir, "match_id", "is_shot", "is_goal", "x", "y", "qualifiers")
     rows = cut_lineage(xg_features(located_shots(events, load_current_matches(spark, base_dir))))
-    return cut_lineage(with_time_split(rows, "shot_id"))
+    return sized_for_fitting(with_time_split(rows, "shot_id"))
 
 
 def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_xg(train: DataFrame, c: float = XG_C, weight: str | None = None) -> PipelineModel:
     """The expected-goals pipeline: median fill, population scaling, L2 logistic."""
-    return lg.fit_logistic(train, XG_FEATURES, "is_goal", c=c, weight=weight)
+    return lg.fit_logistic(train, XG_FEATURES, "is_goal", c=c, weight=weight, exact_median=False)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def full_shot_features(spark: SparkSession, base_dir: str) -> DataFrame:
     base = split_shots(spark, base_dir)
     pressure = so.defensive_pressure(events).withColumnRenamed("id", "shot_id")
     buildup = so.buildup_window(events).withColumnRenamed("id", "shot_id")
-    return cut_lineage(base.join(pressure, "shot_id", "left").join(buildup, "shot_id", "left"))
+    return sized_for_fitting(base.join(pressure, "shot_id", "left").join(buildup, "shot_id", "left"))
 
 
 def logit_inference(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,3 +82,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
     import uuid
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+ROWS_PER_PARTITION = 100_000
+
+
+def sized_for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Checkpoint ``df`` in about one partition per ``rows_per_partition`` rows.
+
+    An optimiser runs one Spark job per iteration over its input; a table of
+    a few thousand matches spread over hundreds of partitions spends most of
+    each iteration scheduling empty tasks, while a large table keeps its
+    parallelism.
+    """
+    n = df.count()
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
+    return cut_lineage(df.repartition(parts))
