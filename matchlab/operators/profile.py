@@ -44,21 +44,21 @@ def pitch_heatmap(events: DataFrame, bins: int = 50) -> DataFrame:
 def sample_rows(df: DataFrame, key: str, n: int = 80000, seed: int = 42) -> DataFrame:
     """A seeded sample of ``min(n, rows)`` rows without replacement.
 
-    Rows are ranked by a seeded hash of ``key``, and the ``n`` lowest are kept,
-    so the same seed and input give the same sample. To keep the final top-n
-    merge small, rows are first thinned to those whose hash falls below a
+    Rows are ranked by a seeded 64-bit hash of ``key`` and the ``n`` lowest
+    are kept, so the same seed and input give the same sample. To keep the
+    final top-n merge small, rows are first thinned to hashes below a
     threshold that keeps about twice ``n`` rows; when fewer than ``n`` pass,
     the unthinned ranking is used, so the result is the same either way.
     """
     total = df.count()
     if total <= n:
         return df
-    u = (F.xxhash64(F.lit(seed), F.col(key)).cast("decimal(20,0)") + F.lit(2 ** 63)) / F.lit(2 ** 64)
-    ranked = df.withColumn("_u", u.cast("double"))
+    ranked = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     fraction = min(1.0, 2.0 * n / total + 1e-3)
-    thinned = ranked.where(F.col("_u") < fraction)
+    threshold = min(2 ** 63 - 1, -(2 ** 63) + int(fraction * 2 ** 64))
+    thinned = ranked.where(F.col("_h") < F.lit(threshold))
     source = thinned if thinned.count() >= n else ranked
-    return source.orderBy("_u", key).limit(n).drop("_u")
+    return source.orderBy("_h", key).limit(n).drop("_h")
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
