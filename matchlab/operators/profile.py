@@ -149,24 +149,27 @@ def zscore_outliers(df: DataFrame, cols: list[str], z: float = 3.0) -> DataFrame
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over pairwise-complete rows.
 
-    Built from ``regr_sxy``, ``regr_sxx`` and ``regr_syy`` (which use only rows
-    where both values are present) in one aggregate pass; a constant column or
-    fewer than two rows gives null.
+    Each row is unpivoted into one (pair, x, y) row per unordered pair, then a
+    group-by per pair computes ``regr_sxy``, ``regr_sxx`` and ``regr_syy``
+    (which use only rows where both values are present); partial sums combine
+    in each map task, so only one small row per pair and task moves. A
+    constant column or fewer than two complete rows gives null. The mirrored
+    pairs are added from the same results.
     """
-    aggs = []
-    pairs = [(a, b) for a in cols for b in cols]
-    for i, (a, b) in enumerate(pairs):
-        ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_sxy(ya, xb).alias(f"sxy{i}"), F.regr_sxx(ya, xb).alias(f"sxx{i}"),
-                 F.regr_syy(ya, xb).alias(f"syy{i}"), F.regr_count(ya, xb).alias(f"n{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))
-        r = F.when((F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0),
-                   F.col(f"sxy{i}") / denom)
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"))
+        for a, b in pairs])))
+    agg = long.groupBy("col_a", "col_b").agg(
+        F.regr_sxy("va", "vb").alias("sxy"), F.regr_sxx("va", "vb").alias("sxx"),
+        F.regr_syy("va", "vb").alias("syy"), F.regr_count("va", "vb").alias("n"))
+    r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    upper = agg.select("col_a", "col_b", r.alias("r"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return upper.unionByName(lower)
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
