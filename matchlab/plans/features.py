@@ -235,4 +235,4 @@ def match_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_feature_table(table: DataFrame, out_dir: str) -> None:
     """Write a feature table as Parquet for the model jobs."""
-    table.write.mode("overwrite").parquet(out_dir)
+    table.write.mode("errorifexists").parquet(out_dir)

@@ -42,4 +42,4 @@ def unmatched_players(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_identity_map(identity: DataFrame, out_dir: str) -> None:
     """Write the id map as JSON lines, one object per event-feed player."""
-    identity.write.mode("overwrite").json(out_dir)
+    identity.write.mode("errorifexists").json(out_dir)

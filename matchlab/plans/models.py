@@ -69,13 +69,18 @@ def train_xg_model(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     model = fit_xg(shots.where(F.col("split") == "train"))
     test = score(model, shots.where(F.col("split") == "test"))
     out_dir = out_dir or scratch_path(spark, "xg-model")
-    model.write().overwrite().save(f"{out_dir}/pipeline")
+    model.write().save(f"{out_dir}/pipeline")
     metrics = evaluation(test)
     spark.createDataFrame([(json.dumps(metrics, default=str),)], "metrics STRING").coalesce(1).write.mode(
-        "overwrite").text(f"{out_dir}/test_metrics")
+        "errorifexists").text(f"{out_dir}/test_metrics")
     return model, test
 
 
+def load_xg_model(path: str) -> PipelineModel:
+    """Reload a saved expected-goals pipeline (preprocessing and model) for scoring."""
+    return PipelineModel.load(f"{path.rstrip('/')}/pipeline")
+
+
 def xg_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected-goals probability and 0/1 prediction of every test shot."""
     return train_xg_model(spark, base_dir)[1]

@@ -73,13 +73,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for job outputs that need a path."""
+    """A path that does not exist yet, inside a folder made for it under the checkpoint folder.
+
+    Writers never overwrite, so outputs that need a path get one no earlier
+    run can have used.
+    """
     base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     if "://" not in base:
         os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+        return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), name)
     import uuid
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 

@@ -27,7 +27,7 @@ def merge_match_batch(spark: SparkSession, stored: DataFrame | None, batch: Data
     """
     incoming = batch.select(*MATCH_COLUMNS)
     rows = incoming if stored is None else stored.select(*MATCH_COLUMNS).unionByName(incoming)
-    current_matches(rows).write.mode("overwrite").parquet(out_dir)
+    current_matches(rows).write.mode("errorifexists").parquet(out_dir)
     return spark.read.schema(schemas.MATCHES).parquet(out_dir)
 
 

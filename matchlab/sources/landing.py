@@ -1,8 +1,8 @@
 """Writing the clean tables: the event table laid out by match and the current matches table.
 
-Writes use overwrite mode through Spark's commit protocol: files appear only
-when the job commits, so re-running after an interrupted write gives the same
-table and no row twice.
+Writes go through Spark's commit protocol, so files appear only when the job
+commits and an interrupted write leaves no partial table. They never replace
+an existing path: a re-run writes to a new folder.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def write_events_table(events: DataFrame, out_dir: str, files: int | None = None
         files = max(1, events.sparkSession.sparkContext.defaultParallelism)
     (events.repartitionByRange(files, "match_id", "id")
      .sortWithinPartitions("match_id", "id")
-     .write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(out_dir))
+     .write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(out_dir))
 
 
 def read_events_table(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +46,7 @@ def read_events_table(spark: SparkSession, path: str) -> DataFrame:
 def write_current_matches(matches: DataFrame, out_dir: str) -> None:
     """Write one current row per match with ``match_id`` and ``match_date``."""
     current = with_match_date(current_matches(matches).withColumnRenamed("id", "match_id"))
-    current.write.mode("overwrite").parquet(out_dir)
+    current.write.mode("errorifexists").parquet(out_dir)
 
 
 def unparsed_dates(matches: DataFrame) -> DataFrame:

@@ -111,3 +111,45 @@ def flag(cond: Column) -> Column:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Whole-row de-duplication (repeated API pages, re-sent history rows)."""
     return df.distinct()
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read a headered CSV export of stored table ``name`` under its declared schema.
+
+    Columns are matched by header name and cast with ``try_cast``; ``columns``
+    keeps only a subset.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    df = conform(raw, name)
+    return df.select(*columns) if columns else df
+
+
+def write_csv(df: DataFrame, out_dir: str) -> None:
+    """Write with a header, values kept exactly (no whitespace trimming); nested columns as JSON text."""
+    cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "struct", "map")
+            else F.col(f.name) for f in df.schema.fields]
+    (df.select(*cols).write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out_dir))
+
+
+def write_json_lines(df: DataFrame, out_dir: str) -> None:
+    """Write rows as UTF-8 JSON Lines."""
+    df.write.mode("errorifexists").json(out_dir)
+
+
+def materialize_or_load(spark: SparkSession, path: str, build, required: list[str]) -> DataFrame:
+    """Read the Parquet table at ``path`` if it exists, else build it with ``build()`` and store it there.
+
+    A stored table lacking any ``required`` column is an error: it is never
+    replaced, since it may not be this library's to remove.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        build().write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    missing = sorted(set(required) - set(stored.columns))
+    if missing:
+        raise ValueError(f"stored table at {path} lacks columns {missing}")
+    return stored
