@@ -138,7 +138,9 @@ def _fold_predictions(table: DataFrame, roles: DataFrame, fold: int, goal_featur
                       result_features: list[str]) -> DataFrame:
     """Out-of-fold predictions of one fold: total goals by OLS and result by multinomial logistic."""
     rows = table.join(roles.where(F.col("fold") == fold), "match_id")
-    train, test = rows.where(F.col("role") == "train"), rows.where(F.col("role") == "test")
+    # The join spreads a fold's rows over the shuffle partitions; the optimisers
+    # iterate over a copy sized to the fold instead.
+    train, test = sized_for_fitting(rows.where(F.col("role") == "train")), rows.where(F.col("role") == "test")
     reg = lg.fit_linear(train, goal_features, "total_goals", scale=True)
     clf = lg.fit_logistic(train, result_features, "result_label", family="multinomial", max_iter=RESULT_ITER)
     goals = reg.transform(test).select("match_id", F.col("prediction").alias("predicted_total_goals"))

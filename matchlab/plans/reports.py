@@ -25,6 +25,7 @@ from matchlab.plans import features as fe
 from matchlab.plans.models import fit_xg, score, split_shots
 from matchlab.plans.players import distinct_players
 from matchlab.plans.roles import player_roles
+from matchlab.session import sized_for_fitting
 from matchlab.sources.tables import is_true, load_current_matches, load_events
 
 PRESSURE_CAP = 5
@@ -215,7 +216,7 @@ def result_model_odds_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.try_divide(pd, total).alias("prob_d"), F.try_divide(pa, total).alias("prob_a"))
     rows = rows.dropna().withColumn(
         "label", F.when(F.col("ftr") == "A", 0.0).when(F.col("ftr") == "D", 1.0).otherwise(2.0))
-    split = stratified_hold_out(rows, "match_id", "ftr")
+    split = sized_for_fitting(stratified_hold_out(rows, "match_id", "ftr"))
     model = lg.fit_logistic(split.where(~F.col("hold_out")), ODDS_STATS_FEATURES, "label", scale=False,
                             family="multinomial", max_iter=evl.RESULT_ITER)
     pred = model.transform(split.where(F.col("hold_out"))).select(
