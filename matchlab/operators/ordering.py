@@ -15,6 +15,8 @@ steps that each move little data:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,88 @@ def kth_smallest(df: DataFrame, col: str, k: int, readable: int = READABLE) -> i
             k -= row["count"]
 
 
+def kth_smallest_values(df: DataFrame, col: str, ks: list[int], readable: int = READABLE,
+                        buckets: int = BUCKETS) -> dict[int, float]:
+    """The ``k``-th (0-based) smallest value of numeric column ``col`` for every ``k`` in ``ks``.
+
+    Nulls and NaN are left out; duplicates count. All targets narrow together:
+    each pass counts the values per (range, bucket) in one grouped job, and
+    only the buckets holding a target stay in the next pass. A range whose
+    values are all equal, or few enough to read, is settled on the driver. Rows
+    carry the id of their range through a broadcast join, so a bucket is always
+    chosen by the same expression that counted it and no value is lost to
+    rounding at a bucket edge.
+    """
+    spark = df.sparkSession
+    v = F.col("v")
+    rows = (df.select(F.col(col).cast("double").alias("v")).where(v.isNotNull() & ~F.isnan(v))
+            .withColumn("s", F.lit(0)))
+    targets = [(k, 0, k) for k in sorted(set(ks))]
+    found: dict[int, float] = {}
+    while targets:
+        live = sorted({s for _, s, _ in targets})
+        stats = {r["s"]: r for r in rows.where(F.col("s").isin(live)).groupBy("s").agg(
+            F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+        small = [s for s in live if stats[s]["lo"] != stats[s]["hi"] and stats[s]["n"] <= readable]
+        ordered: dict[int, list[float]] = {s: [] for s in small}
+        if small:
+            for r in rows.where(F.col("s").isin(small)).collect():
+                ordered[r["s"]].append(r["v"])
+        open_targets = []
+        for k, s, rel in targets:
+            if stats[s]["lo"] == stats[s]["hi"]:
+                found[k] = float(stats[s]["lo"])
+            elif s in ordered:
+                found[k] = float(sorted(ordered[s])[rel])
+            else:
+                open_targets.append((k, s, rel))
+        if not open_targets:
+            break
+        big = sorted({s for _, s, _ in open_targets})
+        params = spark.createDataFrame(
+            [(s, float(stats[s]["lo"]), (stats[s]["hi"] - stats[s]["lo"]) / buckets) for s in big],
+            "s INT, lo DOUBLE, w DOUBLE")
+        bucket = F.least(F.floor((v - F.col("lo")) / F.col("w")), F.lit(buckets - 1)).cast("int")
+        binned = rows.join(F.broadcast(params), "s").select("v", "s", bucket.alias("b"))
+        counts: dict[int, list[tuple[int, int]]] = {}
+        for r in binned.groupBy("s", "b").count().collect():
+            counts.setdefault(r["s"], []).append((r["b"], r["count"]))
+        chosen: dict[tuple[int, int], int] = {}
+        targets = []
+        for k, s, rel in open_targets:
+            for b, c in sorted(counts[s]):
+                if rel < c:
+                    new_s = chosen.setdefault((s, b), len(chosen))
+                    targets.append((k, new_s, rel))
+                    break
+                rel -= c
+        keep = spark.createDataFrame([(s, b, t) for (s, b), t in chosen.items()], "s INT, b INT, t INT")
+        rows = binned.join(F.broadcast(keep), ["s", "b"]).select("v", F.col("t").alias("s"))
+    return found
+
+
+def exact_percentiles(df: DataFrame, col: str, levels: list[float],
+                      readable: int = READABLE) -> list[float] | None:
+    """Exact percentiles of ``col`` at ``levels`` with linear interpolation, as Spark's ``percentile``.
+
+    None when the column has no values. Unlike the ``percentile`` aggregate,
+    which merges every distinct value into one task, the ranks are found by
+    :func:`kth_smallest_values` in a few grouped passes.
+    """
+    n = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
+    if n == 0:
+        return None
+    positions = [(n - 1) * q for q in levels]
+    ks = [int(math.floor(h)) for h in positions] + [int(math.ceil(h)) for h in positions]
+    values = kth_smallest_values(df, col, ks, readable)
+    out = []
+    for h in positions:
+        lower, higher = int(math.floor(h)), int(math.ceil(h))
+        lo_v, hi_v = values[lower], values[higher]
+        out.append(lo_v if lower == higher or lo_v == hi_v else (higher - h) * lo_v + (h - lower) * hi_v)
+    return out
+
+
 def match_offsets(rows: DataFrame) -> DataFrame:
     """Per match (match_date, match_id): its row count ``n`` and the rows before it in time order.
 

@@ -18,14 +18,14 @@ from matchlab.ml import logistic as lg
 from matchlab.ml.diagnostics import vif_table
 from matchlab.operators import market as mk
 from matchlab.operators import shots as so
-from matchlab.operators.ordering import kth_smallest
+from matchlab.operators.ordering import exact_percentiles, kth_smallest
 from matchlab.operators.profile import equal_width_bin
 from matchlab.plans import evaluation as evl
 from matchlab.plans import features as fe
 from matchlab.plans.models import fit_xg, score, split_shots
 from matchlab.plans.players import distinct_players
 from matchlab.plans.roles import player_roles
-from matchlab.session import sized_for_fitting
+from matchlab.session import cut_lineage, sized_for_fitting
 from matchlab.sources.tables import is_true, load_current_matches, load_events
 
 PRESSURE_CAP = 5
@@ -88,9 +88,8 @@ def xg_distance_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     Edges are exact percentiles with duplicates merged; bins are right-closed
     with the minimum in the first.
     """
-    scored = _test_scores(spark, base_dir)
-    row = scored.agg(F.percentile("distance", [i / 10 for i in range(11)]).alias("e")).first()
-    edges = sorted(set(row["e"] or []))
+    scored = cut_lineage(_test_scores(spark, base_dir))
+    edges = sorted(set(exact_percentiles(scored, "distance", [i / 10 for i in range(11)]) or []))
     b = mk.right_closed_bin(F.col("distance"), edges) if len(edges) > 1 else F.lit(0)
     return scored.groupBy(b.alias("bin")).agg(
         F.count("*").alias("shots"), F.avg("distance").alias("mean_distance"),

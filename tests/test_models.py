@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchlab.operators.ordering import kth_smallest
+from matchlab.operators.ordering import exact_percentiles, kth_smallest, kth_smallest_values
 from matchlab.plans import models
 
 
@@ -36,6 +36,24 @@ def test_kth_smallest_narrows_buckets(spark):
         assert kth_smallest(df, "v", k, readable=2) == ordered[k]
 
 
+def test_kth_smallest_values_narrow_all_targets_together(spark):
+    # Made-up doubles: repeats, a null, a far outlier and values closer than a bucket.
+    values = [0.5, 0.5, 2.25, -3.0, 1e9, 0.1, 0.1000001, 7.0, 7.0, 7.0, None, 42.0, 1e-9, 3.5]
+    df = spark.createDataFrame([(v,) for v in values], "v DOUBLE")
+    ordered = sorted(v for v in values if v is not None)
+    found = kth_smallest_values(df, "v", list(range(len(ordered))), readable=2, buckets=4)
+    assert [found[k] for k in range(len(ordered))] == ordered
+
+
+def test_exact_percentiles_equal_spark_percentile(spark, root):
+    events = spark.read.parquet(f"{root}/sf0.01/match_events.parquet").where(F.col("x").isNotNull())
+    levels = [i / 10 for i in range(11)]
+    expected = events.agg(F.percentile("x", levels).alias("e")).first()["e"]
+    got = exact_percentiles(events, "x", levels, readable=500)
+    assert got == pytest.approx(expected, rel=1e-12, abs=1e-12)
+    assert exact_percentiles(events.where(F.lit(False)), "x", levels) is None
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 def test_xg_model_matches_newton_fit(spark, root, dataset):
     base = f"{root}/{dataset}"
