@@ -148,6 +148,60 @@ def team_strength(long: DataFrame, gd_weight: float = STRENGTH_GD_WEIGHT,
         "strength_rating_diff", F.col("home_strength_rating") - F.col("away_strength_rating"))
 
 
+# Rest days given to a team's first dated match, and the shift that keeps the
+# volatility ratio finite when the mean is 0.
+FIRST_MATCH_REST_DAYS = 7
+VOLATILITY_SHIFT = 0.01
+
+
+def rest_and_volatility(long: DataFrame, n: int = 5, min_prior: int = 2) -> DataFrame:
+    """Per match: each side's days since its previous match and the volatility of its goals.
+
+    Rest days count from the team's previous dated match in time order
+    (``FIRST_MATCH_REST_DAYS`` when there is none; null for an undated match).
+    Over the previous ``n`` matches of the team: mean goals, sample sd and
+    their ratio sd / (mean + 0.01), null with fewer than ``min_prior`` matches.
+    The sides are folded back to one row per match by a group-by on match id.
+    """
+    previous = F.lag("match_date").over(Window.partitionBy("league", "team").orderBy(*time_order()))
+    rest = F.when(F.col("match_date").isNotNull(),
+                  F.coalesce(F.datediff("match_date", previous), F.lit(FIRST_MATCH_REST_DAYS)))
+    w = team_history_window(-n)
+    enough = F.count("goals_for").over(w) >= min_prior
+    mean = F.when(enough, F.avg("goals_for").over(w))
+    sd = F.when(enough, F.stddev_samp("goals_for").over(w))
+    sides = long.select("match_id", "is_home", rest.alias("rest"), mean.alias("mean"), sd.alias("sd"))
+    aggs = []
+    for side, flag in (("home", 1), ("away", 0)):
+        on = F.col("is_home") == flag
+        aggs += [F.max(F.when(on, F.col("rest"))).alias(f"{side}_rest_days"),
+                 F.max(F.when(on, F.col("mean"))).alias(f"{side}_goals_mean{n}"),
+                 F.max(F.when(on, F.col("sd"))).alias(f"{side}_goals_sd{n}"),
+                 F.max(F.when(on, F.col("sd") / (F.col("mean") + VOLATILITY_SHIFT))).alias(f"{side}_goals_cv{n}")]
+    per_match = sides.groupBy("match_id").agg(*aggs)
+    return per_match.withColumn("rest_advantage", F.col("home_rest_days") - F.col("away_rest_days"))
+
+
+def head_to_head(matches: DataFrame) -> DataFrame:
+    """Per match: the record of earlier meetings with the same home and away club.
+
+    Earlier means before the match in time order. Counts of meetings and of
+    home wins, draws and away wins, the home-win rate and the mean total goals;
+    the rate and mean are null before the first meeting. A window per club
+    pairing holds only that pairing's meetings.
+    """
+    w = (Window.partitionBy("home_team", "away_team").orderBy(*time_order())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    meetings = F.count("*").over(w)
+    result = {r: F.coalesce(F.sum((F.col("ftr") == r).cast("int")).over(w), F.lit(0)) for r in "HDA"}
+    return matches.select(
+        "match_id", "home_team", "away_team",
+        meetings.alias("h2h_meetings"),
+        result["H"].alias("h2h_home_wins"), result["D"].alias("h2h_draws"), result["A"].alias("h2h_away_wins"),
+        F.when(meetings > 0, result["H"] / meetings).alias("h2h_home_win_rate"),
+        F.avg((F.col("fthg") + F.col("ftag")).cast("double")).over(w).alias("h2h_total_goals_avg"))
+
+
 def referee_prematch(matches: DataFrame) -> DataFrame:
     """Per match: the referee's home-win rate, mean goals and card bias over earlier matches.
 

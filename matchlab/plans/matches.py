@@ -54,6 +54,16 @@ def team_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.team_strength(_long_with_time(spark, base_dir))
 
 
+def rest_and_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per match: each side's rest days and the volatility of its goals over the previous five."""
+    return mo.rest_and_volatility(_long_with_time(spark, base_dir))
+
+
+def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per match: the record of earlier meetings with the same home and away club."""
+    return mo.head_to_head(load_current_matches(spark, base_dir))
+
+
 def referee_prematch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per match: the referee's record in earlier matches."""
     return mo.referee_prematch(load_current_matches(spark, base_dir))
