@@ -21,6 +21,7 @@ from matchlab.operators.ordering import time_blocks
 from matchlab.plans import features as fe
 from matchlab.plans.models import FULL_SHOT_FEATURES, full_shot_features
 from matchlab.session import cut_lineage, sized_for_fitting
+from matchlab.sources.tables import load_current_matches
 
 CALIBRATION_FOLDS = 5
 FOLDS = 5
@@ -205,6 +206,12 @@ def walk_forward_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return walk_forward(match_model_table(spark, base_dir), fe.REFEREE_FEATURES, fe.MARKET_FEATURES)
 
 
+def edge_betting_return(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per walk-forward fold and overall: return of betting where the result model beats the market."""
+    odds = load_current_matches(spark, base_dir).select("match_id", "b365h", "b365d", "b365a")
+    return mk.edge_bets(walk_forward_predictions(spark, base_dir).join(odds, "match_id"))
+
+
 def match_outcome_walk_forward(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per walk-forward fold: total-goals and result model metrics beside the market favourite's accuracy."""
     return fold_metrics(walk_forward_predictions(spark, base_dir))

@@ -167,3 +167,47 @@ def test_walk_forward_summary_matches_fold_table(spark, root):
         assert got.loc[metric, "mean"] == pytest.approx(values.mean())
         assert got.loc[metric, "sd"] == pytest.approx(values.std(ddof=1))
         assert got.loc[metric, "folds"] == len(values)
+
+
+def test_edge_bets_match_brute_force(spark):
+    from matchlab.operators.market import edge_bets
+    # Made-up out-of-fold rows: a missing odd, a draw pick, a pick whose edge is exactly 0.05,
+    # and fold 3 with no bet at all.
+    schema = ("fold INT, actual_result STRING, predicted_result STRING, proba_A DOUBLE, proba_D DOUBLE, "
+              "proba_H DOUBLE, b365h DOUBLE, b365d DOUBLE, b365a DOUBLE")
+    rows = [
+        (1, "H", "H", 0.1, 0.2, 0.7, 2.0, 3.5, 4.0),
+        (1, "A", "H", 0.2, 0.2, 0.6, 1.5, 4.0, 6.0),
+        (1, "D", "D", 0.2, 0.5, 0.3, 2.5, 3.0, 3.0),
+        (2, "A", "A", 0.6, 0.2, 0.2, None, 3.0, 2.0),
+        (2, "H", "H", 0.0, 0.3, 0.7, 1.25, 6.0, 12.0),
+        (2, "A", "A", 0.55, 0.25, 0.2, 4.0, 4.0, 2.0),
+        (3, "H", "H", 0.3, 0.3, 0.4, 1.2, 6.0, 9.0),
+    ]
+    got = {r["fold"]: r for r in edge_bets(spark.createDataFrame(rows, schema)).collect()}
+
+    def market(h, d, a, pick):
+        if None in (h, d, a):
+            return None
+        inv = {"H": 1 / h, "D": 1 / d, "A": 1 / a}
+        return inv[pick] / sum(inv.values())
+
+    expected = {}
+    for fold, actual, pick, pa, pd_, ph, h, d, a in rows:
+        for key in (fold, None):
+            expected.setdefault(key, [0, 0, 0.0])
+        m = market(h, d, a, pick)
+        p = {"H": ph, "D": pd_, "A": pa}[pick]
+        if m is None or not p > m + 0.05:
+            continue
+        odds = {"H": h, "D": d, "A": a}[pick]
+        for key in (fold, None):
+            expected[key][0] += 1
+            expected[key][1] += actual == pick
+            expected[key][2] += odds - 1 if actual == pick else -1.0
+    assert set(got) == set(expected)
+    for key, (bets, wins, profit) in expected.items():
+        r = got[key]
+        assert (r["bets"], r["wins"]) == (bets, wins), key
+        assert r["profit"] == pytest.approx(profit)
+        assert r["return_per_bet"] == (pytest.approx(profit / bets) if bets else None)
