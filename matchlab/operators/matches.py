@@ -202,6 +202,40 @@ def head_to_head(matches: DataFrame) -> DataFrame:
         F.avg((F.col("fthg") + F.col("ftag")).cast("double")).over(w).alias("h2h_total_goals_avg"))
 
 
+# Weight of a red card against a yellow in the match card intensity.
+RED_CARD_WEIGHT = 3
+
+
+def match_ratios(matches: DataFrame) -> DataFrame:
+    """Per match: the home share of shots and of corners, and the card intensity.
+
+    A share is null when neither side had any; intensity counts a red as three yellows.
+    """
+    def share(home: str, away: str) -> Column:
+        return F.try_divide(F.col(home).cast("double"), F.col(home) + F.col(away))
+
+    return matches.select(
+        "match_id",
+        share("hs", "as_").alias("shots_ratio"),
+        share("hc", "ac").alias("corner_ratio"),
+        (F.col("hy") + F.col("ay") + RED_CARD_WEIGHT * (F.col("hr") + F.col("ar"))).alias("card_intensity"))
+
+
+def team_home_advantage(long: DataFrame) -> DataFrame:
+    """Per club with home and away matches: mean goals scored and conceded at home and away.
+
+    The club's home advantage is its mean goals at home minus its mean goals away.
+    """
+    home, away = F.col("is_home") == 1, F.col("is_home") == 0
+    per_team = long.groupBy("team").agg(
+        F.avg(F.when(home, F.col("goals_for"))).alias("home_goals_avg"),
+        F.avg(F.when(home, F.col("goals_against"))).alias("home_conceded_avg"),
+        F.avg(F.when(away, F.col("goals_for"))).alias("away_goals_avg"),
+        F.avg(F.when(away, F.col("goals_against"))).alias("away_conceded_avg"))
+    return (per_team.where(F.col("home_goals_avg").isNotNull() & F.col("away_goals_avg").isNotNull())
+            .withColumn("home_advantage", F.col("home_goals_avg") - F.col("away_goals_avg")))
+
+
 def referee_prematch(matches: DataFrame) -> DataFrame:
     """Per match: the referee's home-win rate, mean goals and card bias over earlier matches.
 

@@ -64,6 +64,16 @@ def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.head_to_head(load_current_matches(spark, base_dir))
 
 
+def match_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per match: home share of shots and corners, and card intensity."""
+    return mo.match_ratios(load_current_matches(spark, base_dir))
+
+
+def team_home_advantage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per club: mean goals scored and conceded at home and away, and its home advantage."""
+    return mo.team_home_advantage(mo.team_match_long(load_current_matches(spark, base_dir)))
+
+
 def referee_prematch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per match: the referee's record in earlier matches."""
     return mo.referee_prematch(load_current_matches(spark, base_dir))
