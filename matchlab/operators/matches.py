@@ -39,11 +39,11 @@ def points(goals_for: Column, goals_against: Column) -> Column:
     return F.when(goals_for > goals_against, 3).when(goals_for == goals_against, 1).otherwise(0)
 
 
-def _side(is_home: bool) -> Column:
+def _side(is_home: bool, fields: tuple[str, ...] | None = None) -> Column:
     own, other = ("h", "a") if is_home else ("a", "h")
     shots = {"h": "hs", "a": "as_"}
     gf, ga = (F.col("fthg"), F.col("ftag")) if is_home else (F.col("ftag"), F.col("fthg"))
-    return F.struct(
+    columns = [
         F.col("home_team" if is_home else "away_team").alias("team"),
         F.col("away_team" if is_home else "home_team").alias("opponent"),
         F.lit(1 if is_home else 0).alias("is_home"),
@@ -55,7 +55,10 @@ def _side(is_home: bool) -> Column:
         F.col(f"{own}y").alias("yellows_for"), F.col(f"{other}y").alias("yellows_against"),
         (F.col(f"{own}y") + 2 * F.col(f"{own}r")).alias("cards_for"),
         points(gf, ga).alias("points"),
-    )
+    ]
+    if fields is not None:
+        columns = [c for c, name in zip(columns, TEAM_MATCH_COLUMNS) if name in fields]
+    return F.struct(*columns)
 
 
 TEAM_MATCH_COLUMNS = ["team", "opponent", "is_home", "goals_for", "goals_against", "shots_for",
@@ -63,12 +66,16 @@ TEAM_MATCH_COLUMNS = ["team", "opponent", "is_home", "goals_for", "goals_against
                       "yellows_for", "yellows_against", "cards_for", "points"]
 
 
-def team_match_long(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def team_match_long(matches: DataFrame, keep: tuple[str, ...] = (),
+                    fields: tuple[str, ...] | None = None) -> DataFrame:
     """Two rows per match, home view then away view, from one pass over the matches.
 
     ``keep`` names match columns (e.g. league, match_date) carried onto both rows.
+    ``fields`` limits the per-side columns to those named, so the scan reads
+    only the match columns they need (the optimiser does not prune struct
+    fields through the two-sided explode).
     """
-    return matches.select("match_id", *keep, F.inline(F.array(_side(True), _side(False))))
+    return matches.select("match_id", *keep, F.inline(F.array(_side(True, fields), _side(False, fields))))
 
 
 def team_history_window(frame_start, frame_end=-1):

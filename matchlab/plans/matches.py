@@ -56,7 +56,9 @@ def team_strength(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rest_and_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per match: each side's rest days and the volatility of its goals over the previous five."""
-    return mo.rest_and_volatility(_long_with_time(spark, base_dir))
+    long = mo.team_match_long(load_current_matches(spark, base_dir), keep=("league", "match_date"),
+                              fields=("team", "is_home", "goals_for"))
+    return mo.rest_and_volatility(long)
 
 
 def head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +73,9 @@ def match_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_home_advantage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per club: mean goals scored and conceded at home and away, and its home advantage."""
-    return mo.team_home_advantage(mo.team_match_long(load_current_matches(spark, base_dir)))
+    long = mo.team_match_long(load_current_matches(spark, base_dir),
+                              fields=("team", "is_home", "goals_for", "goals_against"))
+    return mo.team_home_advantage(long)
 
 
 def referee_prematch(spark: SparkSession, base_dir: str) -> DataFrame:
