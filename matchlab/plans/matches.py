@@ -29,8 +29,9 @@ def team_match_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return mo.team_match_long(load_current_matches(spark, base_dir))
 
 
-def _long_with_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mo.team_match_long(load_current_matches(spark, base_dir), keep=("league", "match_date"))
+def _long_with_time(spark: SparkSession, base_dir: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    return mo.team_match_long(load_current_matches(spark, base_dir), keep=("league", "match_date"),
+                              fields=fields)
 
 
 def rolling_form(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,18 +41,19 @@ def rolling_form(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team-match: prior-3 mean goals minus prior-10 mean goals."""
-    return mo.momentum(_long_with_time(spark, base_dir))
+    return mo.momentum(_long_with_time(spark, base_dir, ("team", "goals_for")))
 
 
 def clutch_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team-match: late over early goals in the previous five matches."""
     timing = ev.goal_timing(load_events(spark, base_dir, "match_id", "team_name", "minute", "is_goal"))
-    return mo.clutch_ratio(_long_with_time(spark, base_dir), timing)
+    return mo.clutch_ratio(_long_with_time(spark, base_dir, ("team",)), timing)
 
 
 def team_strength(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per match: each side's pre-match points and goal difference per game, and a rating."""
-    return mo.team_strength(_long_with_time(spark, base_dir))
+    return mo.team_strength(_long_with_time(spark, base_dir, ("team", "is_home", "goals_for",
+                                                             "goals_against", "points")))
 
 
 def rest_and_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
