@@ -36,7 +36,8 @@ def _long_with_time(spark: SparkSession, base_dir: str, fields: tuple[str, ...]
 
 def rolling_form(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team-match: means over the previous five matches of the team."""
-    return mo.rolling_form(_long_with_time(spark, base_dir))
+    return mo.rolling_form(_long_with_time(spark, base_dir, ("team", "goals_for", "goals_against",
+                                                            "shots_for", "sot_for", "points")))
 
 
 def momentum(spark: SparkSession, base_dir: str) -> DataFrame:
