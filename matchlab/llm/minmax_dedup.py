@@ -26,7 +26,7 @@ from matchlab.session import cut_lineage
 
 SHINGLE = 3
 SIMILAR_PERCENT = 85
-BANDS, ROWS = 20, 5  # at a similarity of 0.85, one pair in 100,000 shares no band
+BANDS, ROWS = 30, 5  # at a similarity of 0.8, fewer than one pair in 100,000 shares no band
 KEPT_WORDS = 500_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -149,7 +149,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, size: int = SHINGLE) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+    """One row per document: doc_id, n_shingles, component_id, kept and the text's content_key.
 
     Documents are linked when their sets of ``size``-word shingles have at
     least ``percent`` percent of their union in common. ``component_id`` is the
@@ -180,9 +180,15 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, size:
     smallest = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.coalesce("smallest", "doc_id")
     return (labelled.join(smallest, "root", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), "content_key"))
+
+
+def without_near_duplicates(documents: DataFrame, percent: int, size: int) -> DataFrame:
+    """One row of ``documents`` for each component of near duplicates; their columns stay as they are."""
+    dropped = near_duplicates(documents, percent, size).where(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("content_key").alias("_key")).distinct()
+    return documents.join(dropped, (documents["doc_id"] == dropped["_id"]) & (F.xxhash64(documents["text"]) == dropped["_key"]), "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its near-duplicate component and whether it stays."""
-    return near_duplicates(read_corpus(spark, base_dir, "documents").select("doc_id", "text"))
+    return near_duplicates(read_corpus(spark, base_dir, "documents").select("doc_id", "text")).drop("content_key")

@@ -166,18 +166,28 @@ def with_severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     schema = StructType([*documents.schema, *StructType().add("expected_severity", "double").add("grade", "integer").add("toxic", "boolean")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight = _WordWeights(model.weights)
+        weights = _WordWeights(model.weights)
         for batch in batches:
-            total = np.array([sum(map(weight.__getitem__, words_of(t.as_py()))) for t in batch.column("text")], dtype=float)
-            above = model.exceeds(total)
-            reached = np.hstack([np.ones((len(total), 1)), above])
-            grade = np.argmax(reached - np.hstack([above, np.zeros((len(total), 1))]), axis=1)
+            above = model.exceeds(weights.scores(batch.column("text")))
+            reached = np.hstack([np.ones((len(above), 1)), above])
+            grade = np.argmax(reached - np.hstack([above, np.zeros((len(above), 1))]), axis=1)
             new = [pa.array(above.sum(axis=1)), pa.array(grade, pa.int32()), pa.array(above[:, 0] > 0.5)]
             yield pa.record_batch([*batch.columns, *new], [*batch.schema.names, *added])
 
     return documents.mapInArrow(score, schema)
 
 
+def without_toxic(documents: DataFrame, model: SeverityModel) -> DataFrame:
+    """The rows of ``documents`` whose text isn't toxic; their columns stay as they are."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _WordWeights(model.weights)
+        for batch in batches:
+            yield batch.filter(pa.array(model.exceeds(weights.scores(batch.column("text")))[:, 0] <= 0.5, pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 class _WordWeights(dict):
     """Sum of the feature weights of each word, kept for the words met most recently."""
 
@@ -185,6 +195,10 @@ class _WordWeights(dict):
         super().__init__()
         self.weights = weights
 
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Each text's sum of weights over its distinct words."""
+        return np.array([sum(map(self.__getitem__, words_of(t.as_py()))) for t in texts], dtype=float)
+
     def __missing__(self, word: str) -> float:
         if len(self) > KEPT_WORDS:
             self.clear()

@@ -70,7 +70,7 @@ def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 
 def resolve_hits(documents: DataFrame, state: DataFrame) -> DataFrame:
-    """One row per document of a group of several: doc_id, digest, keep_id, group_size, kept.
+    """One row per document of a group of several: doc_id, digest, keep_id, group_size, kept, locator.
 
     Every text of a group is held against the group's others byte by byte: the
     least and the greatest text must be the same one. Groups are spread over
@@ -87,7 +87,7 @@ def resolve_hits(documents: DataFrame, state: DataFrame) -> DataFrame:
     clash = checked.where(~F.col("same")).limit(1).collect()
     if clash:
         raise ValueError(f"different texts share the digest {clash[0].digest}")
-    return members.select("doc_id", "digest", "keep_id", "group_size", (F.col("locator") == F.col("keep_locator")).alias("kept"))
+    return members.select("doc_id", "digest", "keep_id", "group_size", (F.col("locator") == F.col("keep_locator")).alias("kept"), "locator")
 
 
 def deduplicate(documents: DataFrame, state: DataFrame) -> DataFrame:
@@ -98,7 +98,20 @@ def deduplicate(documents: DataFrame, state: DataFrame) -> DataFrame:
     one is kept.
     """
     alone = state.where("group_size = 1").select(F.col("keep_id").alias("doc_id"), "digest", "keep_id", "group_size", F.lit(True).alias("kept"))
-    return alone.unionByName(resolve_hits(documents, state)).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+    return alone.unionByName(resolve_hits(documents, state).drop("locator")).select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def without_copies(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that stay, one for each text; their columns stay as they are."""
+    spark = documents.sparkSession
+    path, checkpoint = scratch_path(spark, "dedup-input"), scratch_path(spark, "dedup-state")
+    documents.write.parquet(path)
+    fold_into_state(arriving(spark, path), checkpoint)
+    stored = spark.read.parquet(path)
+    copies = resolve_hits(located(stored), read_state(spark, checkpoint)).where(~F.col("kept"))
+    copies = copies.select(F.col("locator.file").alias("_copy_file"), F.col("locator.row").alias("_copy_row"))
+    same_row = (stored["_metadata.file_path"] == copies["_copy_file"]) & (stored["_metadata.row_index"] == copies["_copy_row"])
+    return stored.join(copies, same_row, "left_anti").select(documents.columns)
 
 
 def deduplicated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
