@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,19 +73,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path that does not exist yet, inside a folder made for it under the checkpoint folder.
+    """A path under the checkpoint folder that no earlier run can have used.
 
-    Writers never overwrite, so outputs that need a path get one no earlier
-    run can have used.
+    Nothing is created here: the folder may be one that only Spark's writers
+    reach, and they make what they need.
     """
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), name)
-    import uuid
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 ROWS_PER_PARTITION = 100_000
