@@ -3,22 +3,22 @@
 Every hash function gives two signature values, the least and the greatest
 hash of a document's shingles, so half the hash evaluations fill the same
 number of bands. Documents with equal shingle sets are one node from the start.
-Nodes that share a band are compared in two rounds: first each with the least
-node of its band, which settles groups of copies with one comparison a member;
-then, among bands that still hold several components, every pair across
+Nodes that share a band are compared in two rounds: first each with the node
+of its band that has the fewest shingles of its own, which settles groups of
+copies with one comparison a member; then, among bands that still hold several components, every pair across
 components. Within a component no further comparison can change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import read_corpus
@@ -122,6 +122,20 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(confirm, "a binary, b binary")
 
 
+def shareable_sizes(sets: DataFrame) -> DataFrame:
+    """node and ``shareable``, how many of its shingles at least one other node of ``sets`` holds, too."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, shingles in zip(batch.column("node"), batch.column("shingles")):
+                found = np.frombuffer(shingles.as_buffer(), np.int64)
+                yield pa.record_batch([pa.array(found), pa.array([node.as_py()], pa.binary()).take(pa.array(np.zeros(len(found), int)))], ["shingle", "node"])
+
+    holders = sets.mapInArrow(spread, "shingle long, node binary").groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+    alone = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    return sets.select("node", (F.octet_length("shingles") / 8).alias("size")).join(alone, "node", "left").select("node", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shareable"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and root (the least node it is linked with, over any number of links) of every linked node.
 
@@ -159,20 +173,34 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, size:
     signed = cut_lineage(signatures(documents, size))
     nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("content_key", "n_shingles", "bands")).alias("s")).select("node", "s.*")
     rows = cut_lineage(nodes.select("node", "content_key", "n_shingles", F.explode("bands").alias("band")))
-    least = rows.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("members")).where("members > 1").select("band", "a")
-    shared = cut_lineage(rows.join(least, "band"))
+    several = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    shared = cut_lineage(rows.join(several, "band"))
     sets = cut_lineage(full_sets(documents, shared, size))
-    first = shared.where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    links = cut_lineage(similar_pairs(first, sets, percent))
+    # A shingle that no other of these nodes holds can't be shared, which rules
+    # out most pairs of a group whose members each have changes of their own.
+    shared = shared.join(shareable_sizes(sets), "node").where(100 * F.col("shareable") >= percent * F.col("n_shingles"))
+    closest = F.min(F.struct((-F.col("shareable") / F.col("n_shingles")).alias("order"), "node", "n_shingles", "shareable")).alias("centre")
+    shared = cut_lineage(shared.select("band", "node", "n_shingles", "shareable"))
+    shared = cut_lineage(shared.join(shared.groupBy("band").agg(closest), "band"))
+
+    def may_link(x: Callable[[str], Column], y: Callable[[str], Column]) -> Column:
+        """Whether sizes and shareable shingles leave room for enough similarity."""
+        return (((100 + percent) * F.least(x("shareable"), y("shareable")) >= percent * (x("n_shingles") + y("n_shingles")))
+                & (100 * F.least(x("n_shingles"), y("n_shingles")) >= percent * F.greatest(x("n_shingles"), y("n_shingles"))))
+
+    first = shared.where((F.col("node") != F.col("centre.node")) & may_link(F.col, lambda c: F.col(f"centre.{c}")))
+    links = cut_lineage(similar_pairs(first.select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct(), sets, percent))
     found = components(links)
 
-    placed = shared.join(found, "node", "left").select("band", "node", "n_shingles", "a", F.coalesce("root", "node").alias("root"))
+    placed = shared.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed_bands = placed.groupBy("band").agg((F.min("root") < F.max("root")).alias("open")).where("open").select("band")
-    placed = cut_lineage(placed.join(mixed_bands, "band"))
+    placed = cut_lineage(placed.join(mixed_bands, "band").drop("shareable"))
+    still = shareable_sizes(sets.join(placed.select("node").distinct(), "node", "left_semi"))
+    placed = cut_lineage(placed.join(still, "node").where(100 * F.col("shareable") >= percent * F.col("n_shingles")))
     x, y = placed.alias("x"), placed.alias("y")
-    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root"))
-                    & (F.col("x.node") != F.col("x.a")) & (F.col("y.node") != F.col("x.a"))
-                    & (100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")))
+    compared = (F.col("x.node") == F.col("x.centre.node")) | (F.col("y.node") == F.col("x.centre.node"))
+    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & ~compared
+                    & may_link(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}")))
     more = similar_pairs(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent)
     found = components(links.union(more))
 
