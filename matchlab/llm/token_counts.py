@@ -32,7 +32,7 @@ from matchlab.llm.corpus import read_corpus
 SPACE = "▁"
 CHUNK = 1 << 16
 # A worker's caches are emptied beyond these sizes; counts don't depend on them.
-KEPT_WORDS, KEPT_STATES, KEPT_NEIGHBOURS = 200_000, 150_000, 200_000
+KEPT_WORDS, KEPT_STATES, KEPT_NEIGHBOURS = 400_000, 300_000, 400_000
 TOKEN_LIMIT = 4096
 
 
