@@ -29,6 +29,7 @@ from matchlab.llm.corpus import read_corpus
 SAMPLE_ROWS = 20_000
 FEATURES = 4096
 LEAST_TEXTS = 3
+LEAST_STRENGTH = 3.0  # log odds over their standard error; weaker features are as likely chance
 BEGINNING = 5
 # Of the toxic texts, the grade is 1, 2 or 3 by how many telling words they hold.
 GRADE_FROM = (1, 3, 6)
@@ -68,7 +69,7 @@ def telling_features(examples: DataFrame, limit: int = FEATURES) -> dict[str, fl
     """The features that tell toxic texts from others best, with their smoothed log odds.
 
     ``examples`` has text and a boolean ``toxic``. Features in fewer than
-    ``LEAST_TEXTS`` texts of either kind are left out. Ties go by name.
+    ``LEAST_TEXTS`` texts of either kind, or below ``LEAST_STRENGTH``, are left out. Ties go by name.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +89,7 @@ def telling_features(examples: DataFrame, limit: int = FEATURES) -> dict[str, fl
     odds = F.log((F.col("a") + 0.5) / (sizes.t + 1)) - F.log((F.col("b") + 0.5) / (sizes.o + 1))
     spread = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
     best = (counts.where(F.greatest("a", "b") >= LEAST_TEXTS).select("feature", odds.alias("odds"), F.abs(odds / spread).alias("strength"))
-            .orderBy(F.desc("strength"), "feature").limit(limit))
+            .where(F.col("strength") >= LEAST_STRENGTH).orderBy(F.desc("strength"), "feature").limit(limit))
     return {r.feature: r.odds for r in best.collect()}
 
 
