@@ -41,8 +41,9 @@ def kth_smallest(df: DataFrame, col: str, k: int, readable: int = READABLE) -> i
             return int(ordered[k])
         lo, hi = stats["lo"], stats["hi"]
         width = (hi - lo) // BUCKETS + 1
-        counts = sorted(scope.groupBy(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).alias("b"))
-                        .count().collect(), key=lambda r: r["b"])
+        # As decimals, so that differences of values far apart, such as hashes, don't overflow.
+        bucket = F.call_function("div", F.col("v").cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)"), F.lit(width).cast("decimal(20,0)"))
+        counts = sorted(scope.groupBy(bucket.alias("b")).count().collect(), key=lambda r: r["b"])
         for row in counts:
             if k < row["count"]:
                 lo, hi = lo + row["b"] * width, min(hi, lo + (row["b"] + 1) * width - 1)

@@ -180,12 +180,14 @@ def fold_metrics(oof: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     err = F.col("total_goals") - F.col("predicted_total_goals")
     p_true = (F.when(F.col("actual_result") == "A", F.col("proba_A"))
               .when(F.col("actual_result") == "D", F.col("proba_D")).otherwise(F.col("proba_H")))
-    per_class = []
+    # Macro F1 averages over the classes that occur as a result or a prediction.
+    per_class, occurs = [], []
     for c in RESULT_CLASSES:
         tp = F.count_if((F.col("predicted_result") == c) & (F.col("actual_result") == c))
         pred = F.count_if(F.col("predicted_result") == c)
         actual = F.count_if(F.col("actual_result") == c)
         per_class.append(F.when(pred + actual > 0, 2.0 * tp / (pred + actual)).otherwise(0.0))
+        occurs.append((pred + actual > 0).cast("int"))
     keys = [*by, "fold"]
     mean_goals = F.avg("total_goals").over(Window.partitionBy(*keys))
     with_mean = oof.withColumn("_mean_goals", mean_goals)
@@ -195,7 +197,7 @@ def fold_metrics(oof: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         (1 - F.try_divide(F.sum(err * err), F.sum(F.pow(F.col("total_goals") - F.col("_mean_goals"), 2))))
         .alias("r2"),
         F.avg((F.col("predicted_result") == F.col("actual_result")).cast("double")).alias("accuracy"),
-        (sum(per_class, F.lit(0.0)) / len(RESULT_CLASSES)).alias("macro_f1"),
+        F.try_divide(sum(per_class, F.lit(0.0)), sum(occurs, F.lit(0))).alias("macro_f1"),
         (-F.avg(F.log(F.least(F.greatest(p_true, F.lit(CLIP)), F.lit(1 - CLIP))))).alias("log_loss"),
         F.avg((F.col("market_pick") == F.col("actual_result")).cast("double")).alias("market_accuracy"),
     ).orderBy(*keys)
