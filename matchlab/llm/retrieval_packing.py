@@ -28,7 +28,7 @@ DOCUMENT_END = 2
 SHARD = 1024  # documents that share one index
 QUERY_TERMS = 32  # a seed asks for its rarest tokens
 K1, B = 1.2, 0.75
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
