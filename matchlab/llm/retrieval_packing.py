@@ -11,7 +11,9 @@ window of one shard moves on to the next, so each task pads one window.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +33,22 @@ KEPT_WORDS = 800_000
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+# What the tokenizer never joins with its surroundings, in texts of Latin letters
+# and ASCII: endings after an apostrophe, runs of letters, digits and runs of other
+# characters. A stretch between spaces or line feeds with any other character stays whole.
+LETTER = "a-zA-ZÀ-ÖØ-öø-įı-ɏ"
+OTHER = f"[^\\x00-\\x7f{LETTER}]"
+UNITS = f"[{LETTER}]+|[0-9]|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[^\\s0-9{LETTER}]+"
+WITH_OTHER, PLAIN_UNITS = re.compile(OTHER), re.compile(UNITS, re.ASCII)
+MIXED_UNITS = re.compile(f"(?<![^ \\n])[^ \\n]*?{OTHER}[^ \\n]*|{UNITS}", re.ASCII)
+
+
 class WordTokens(dict):
-    """Token ids of stretches between spaces and line feeds, as bytes, kept for those met most recently.
+    """Token ids of the units of texts, as bytes, kept for those met most recently.
 
-    Both characters end a word for the tokenizer and yield no token themselves,
-    so a text's ids are those of its stretches in order.
+    Blanks between units yield no token, so a text's ids are those of its units
+    in order. A text that holds one of the tokenizer's special strings is
+    tokenized whole.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -46,16 +59,24 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def ids(self, text: str) -> np.ndarray:
         """All token ids of ``text`` and the document end."""
-        stretches = text.replace("\n", " ").split(" ")
+        if any(s in text for s in self.special):
+            units = [text]
+        else:
+            units = (MIXED_UNITS if WITH_OTHER.search(text) else PLAIN_UNITS).findall(text)
         if len(self) > KEPT_WORDS:
             self.clear()
-        new = list({s for s in stretches if s not in self})
-        for stretch, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self[stretch] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([*map(self.__getitem__, stretches), DOCUMENT_END.to_bytes(4, "little")]), "<u4")
+        new = {u for u in units if u not in self}
+        words = {u for u in new if u.isascii() and u.isalpha()}  # normalizing only lowers these
+        for word in words:
+            self[word] = array("I", [token.id for token in self.tokenizer.model.tokenize(word.lower())]).tobytes()
+        rest = list(new - words)
+        for unit, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self[unit] = array("I", found.ids).tobytes()
+        return np.frombuffer(b"".join([*map(self.__getitem__, units), DOCUMENT_END.to_bytes(4, "little")]), "<u4")
 
 
 def tokenized(documents: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -110,6 +110,15 @@ def test_chunks_of_a_text_compose(monkeypatch):
         assert counter.count(text) == whole
 
 
+def test_units_of_a_text_give_the_tokenizer_ids():
+    words = retrieval_packing.WordTokens(tokenizer("word_bpe_49k.json"))
+    texts = ["J\u030c H'S don't!'s !'LL it's5a 12 a\tb\u00e9 \x1c x\x1fy \x85z", "a<|endoftext|>b C", "I\u0130! \u017f 's\u017f \u212aK e\u0301'\u017fx",
+             "a\r\nb\x0bc", "I'M'D'VE rock'n'roll_1e5 \u00d7\u00f7 caf\u00e9's", *[t or "" for t in ODD]]
+    for text in texts:
+        expected = words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.ids(text).tolist() == [*expected, retrieval_packing.DOCUMENT_END]
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
