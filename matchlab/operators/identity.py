@@ -60,10 +60,8 @@ def _candidates(ev: DataFrame, fp: DataFrame) -> DataFrame:
     full_in_event = hits(event_subs, f.withColumnRenamed("full", "_k"), ["club", "_k"], 5)
     fantasy_subs = f.select("fpl_id", "club", F.explode(substrings(F.col("full"))).alias("_k"))
     event_in_full = hits(e.withColumnRenamed("name", "_k"), fantasy_subs, ["club", "_k"], 5)
-    # An empty full name is contained in every event name.
-    empty_full = hits(e, f.where(F.col("full") == ""), ["club"], 5)
     out = t1
-    for t in (t2, t3, t4, full_in_event, event_in_full, empty_full):
+    for t in (t2, t3, t4, full_in_event, event_in_full):
         out = out.unionByName(t)
     return out
 
@@ -73,7 +71,7 @@ def identity_map(event_players: DataFrame, fantasy: DataFrame) -> DataFrame:
 
     ``event_players``: (player_id, name, team_name, club) with club the
     canonical club of the event team; players with an empty or null name are
-    never matched. ``fantasy``: (fpl_id, first_name, second_name, web_name,
+    never matched, nor are fantasy players without any name. ``fantasy``: (fpl_id, first_name, second_name, web_name,
     club).
     """
     ev = event_players.where(F.col("name").isNotNull() & (F.col("name") != ""))

@@ -251,7 +251,8 @@ def referee_prematch(matches: DataFrame) -> DataFrame:
     """
     total = (F.col("fthg") + F.col("ftag")).cast("double")
     overall = matches.agg(F.avg(total).alias("_overall"))
-    w = (Window.partitionBy("referee").orderBy(*time_order())
+    # Matches without a referee have no history, so each stands alone.
+    w = (Window.partitionBy("referee", F.when(F.col("referee").isNull(), F.col("match_id"))).orderBy(*time_order())
          .rowsBetween(Window.unboundedPreceding, -1))
     earlier = F.count("*").over(w)
     known = F.col("referee").isNotNull() & (earlier > 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlab.functions.names import canonical_names
 from matchlab.operators import events as ev
 from matchlab.operators import identity as idm
+from matchlab.session import scratch_path
 from matchlab.sources.tables import distinct_rows, load_events, read_table
 
 
@@ -27,9 +28,17 @@ def _fantasy_players(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("id").alias("fpl_id"), "first_name", "second_name", "web_name", "club")
 
 
-def player_identity_map(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Event-feed player id to fantasy id by tiered name matching within the club."""
-    return idm.identity_map(_event_players(spark, base_dir), _fantasy_players(spark, base_dir))
+def player_identity_map(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Event-feed player id to fantasy id by tiered name matching within the club.
+
+    The map is written as JSON lines, one object per event-feed player, and
+    returned as stored. ``out_dir`` defaults to a fresh folder under the
+    session's checkpoint folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "player_identity_map")
+    identity = idm.identity_map(_event_players(spark, base_dir), _fantasy_players(spark, base_dir))
+    identity.write.mode("errorifexists").json(out_dir)
+    return spark.read.schema(identity.schema).json(out_dir)
 
 
 def unmatched_players(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,8 +47,3 @@ def unmatched_players(spark: SparkSession, base_dir: str) -> DataFrame:
     mapped = idm.identity_map(players, _fantasy_players(spark, base_dir)).select("player_id")
     return players.join(mapped, "player_id", "left_anti").select(
         "player_id", F.col("name").alias("player_name"), "team_name")
-
-
-def write_identity_map(identity: DataFrame, out_dir: str) -> None:
-    """Write the id map as JSON lines, one object per event-feed player."""
-    identity.write.mode("errorifexists").json(out_dir)

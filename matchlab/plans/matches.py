@@ -11,12 +11,24 @@ from matchlab.functions.market import ODDS_COLUMNS
 from matchlab.functions.names import SOURCE_OF_TABLE, canonical_names
 from matchlab.operators import events as ev
 from matchlab.operators import matches as mo
+from matchlab.session import scratch_path
+from matchlab.sources import landing
 from matchlab.sources.tables import load_current_matches, load_events, read_table
 
 
-def load_matches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per match id, ``id`` renamed ``match_id`` and the date parsed."""
-    return load_current_matches(spark, base_dir)
+def load_matches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current matches table and return it as stored.
+
+    It has one row per match id, with ``id`` renamed ``match_id`` and the date
+    parsed. Matches whose date could not be parsed are also listed, with the
+    reason, as JSON lines in ``<out_dir>-unparsed-dates``. ``out_dir`` defaults
+    to a fresh folder under the session's checkpoint folder.
+    """
+    out_dir = out_dir or scratch_path(spark, "matches")
+    matches = read_table(spark, base_dir, "matches")
+    landing.write_current_matches(matches, out_dir)
+    landing.unparsed_dates(matches).write.mode("errorifexists").json(f"{out_dir}-unparsed-dates")
+    return spark.read.parquet(out_dir)
 
 
 def match_derived_columns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ fp AS (SELECT p.id AS fpl_id, p.web_name, p.second_name, trim(p.first_name || '
 pairs AS (SELECT epc.player_id, epc.name, epc.club, fp.fpl_id, fp.fullname,
             CASE WHEN fp.fullname = epc.name THEN 1 WHEN fp.web_name = epc.name THEN 2 WHEN lower(fp.fullname) = lower(epc.name) THEN 3
                  WHEN fp.second_name <> '' AND contains(epc.name, fp.second_name) THEN 4
-                 WHEN contains(fp.fullname, epc.name) OR contains(epc.name, fp.fullname) THEN 5 END AS tier,
+                 WHEN contains(fp.fullname, epc.name) OR (fp.fullname <> '' AND contains(epc.name, fp.fullname)) THEN 5 END AS tier,
             len(list_intersect(list_distinct(list_filter(string_split_regex(lower(epc.name), '\s+'), lambda w: w <> '')),
                                list_distinct(list_filter(string_split_regex(lower(fp.fullname), '\s+'), lambda w: w <> '')))) AS shared
           FROM epc JOIN fp ON fp.club = epc.club WHERE epc.name IS NOT NULL AND epc.name <> ''),

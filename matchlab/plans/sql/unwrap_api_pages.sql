@@ -1,5 +1,5 @@
--- Player and match rows from the latest fetch of each usable page.
-WITH p AS (SELECT * FROM api_payloads QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY fetched_at DESC) = 1),
+-- Player and match rows from the latest successful fetch of each usable page.
+WITH p AS (SELECT * FROM api_payloads WHERE http_status = 200 QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY fetched_at DESC) = 1),
 v AS (SELECT payload_id, kind, http_status,
         CASE WHEN http_status = 200 AND json_valid(body) AND body <> '' THEN
           CASE WHEN json_type(body) = 'ARRAY' THEN CAST(body AS JSON)
