@@ -36,6 +36,9 @@ def defensive_pressure(events: DataFrame, radius: float = PRESSURE_RADIUS) -> Da
     Coordinates are compared as delivered: each team's frame is its own, so
     this measures closeness in the two teams' mirrored frames.
 
+    Events are keyed by pitch cells as wide as ``radius``, and each shot is sent
+    to its own cell and the eight around it.
+
     ``events`` are distinct events with id, match_id, minute, team_name, x, y
     and is_shot.
     """
@@ -44,10 +47,14 @@ def defensive_pressure(events: DataFrame, radius: float = PRESSURE_RADIUS) -> Da
     s = shots.where(located).select(
         F.col("id").alias("shot_id"), "match_id", "minute",
         F.col("team_name").alias("s_team"), F.col("x").alias("sx"), F.col("y").alias("sy"))
+    for cell, at in (("cell_x", "sx"), ("cell_y", "sy")):
+        own = F.floor(F.col(at) / radius)
+        s = s.withColumn(cell, F.explode(F.sequence(own - 1, own + 1)))
     o = events.where(located).select(
         "match_id", "minute", F.col("team_name").alias("o_team"),
-        F.col("x").alias("ox"), F.col("y").alias("oy"))
-    near = (s.join(o, ["match_id", "minute"])
+        F.col("x").alias("ox"), F.col("y").alias("oy"),
+        F.floor(F.col("x") / radius).alias("cell_x"), F.floor(F.col("y") / radius).alias("cell_y"))
+    near = (s.join(o, ["match_id", "minute", "cell_x", "cell_y"])
             .where((F.col("o_team") != F.col("s_team"))
                    & (F.abs(F.col("ox") - F.col("sx")) < radius)
                    & (F.abs(F.col("oy") - F.col("sy")) < radius))
@@ -65,28 +72,29 @@ def buildup_window(events: DataFrame, window_secs: int = BUILDUP_SECONDS) -> Dat
     non-null players of any event, ``buildup_decentralized`` 1 if more than 3.
     Shots with no team get zeros.
 
-    Events are keyed by (match, team, clock minute bucket); each shot is sent to
-    the at most two buckets its window touches, so the join output is bounded
-    by the events of two minutes per shot.
+    Events are first reduced to one row per match, team and second, and shots of
+    one second share one window. Seconds are keyed by clock minute bucket; each
+    window is sent to the at most two buckets it touches, so the join output is
+    bounded by the seconds of two minutes per window, however busy the match.
 
     ``events`` are distinct events with id, match_id, minute, second,
     team_name, event_type, outcome, player_id and is_shot.
     """
     t = match_clock(F.col("minute"), F.col("second"))
-    e = events.where(F.col("team_name").isNotNull()).select(
-        "match_id", "team_name", t.alias("t"), F.floor(t / window_secs).alias("bucket"),
-        is_completed_pass().alias("completed"), "player_id")
-    shots = events.where(F.col("is_shot"))
-    s = shots.where(F.col("team_name").isNotNull()).select(
-        F.col("id").alias("shot_id"), "match_id", "team_name", t.alias("ts"))
-    s = s.withColumn("bucket", F.explode(F.sequence(
+    seconds = (events.where(F.col("team_name").isNotNull())
+               .select("match_id", "team_name", t.alias("t"), is_completed_pass().alias("completed"), "player_id")
+               .groupBy("match_id", "team_name", "t").agg(
+                   F.count_if("completed").alias("passes"), F.collect_set("player_id").alias("players"))
+               .withColumn("bucket", F.floor(F.col("t") / window_secs)))
+    shots = events.where(F.col("is_shot")).select("id", "match_id", "team_name", t.alias("ts"))
+    moments = shots.drop("id").where(F.col("team_name").isNotNull()).distinct().withColumn("bucket", F.explode(F.sequence(
         F.floor((F.col("ts") - window_secs) / window_secs), F.floor((F.col("ts") - 1) / window_secs))))
-    inside = (s.join(e, ["match_id", "team_name", "bucket"])
+    inside = (moments.join(seconds, ["match_id", "team_name", "bucket"])
               .where(F.col("t").between(F.col("ts") - window_secs, F.col("ts") - 1)))
-    per_shot = inside.groupBy("shot_id").agg(
-        F.count_if(F.col("completed")).alias("buildup_passes"),
-        F.count_distinct("player_id").alias("buildup_unique_players"))
-    out = shots.select("id").join(per_shot, shots["id"] == per_shot["shot_id"], "left")
+    per_moment = inside.groupBy("match_id", "team_name", "ts").agg(
+        F.sum("passes").alias("buildup_passes"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("players")))).alias("buildup_unique_players"))
+    out = shots.join(per_moment, ["match_id", "team_name", "ts"], "left")
     players = F.coalesce("buildup_unique_players", F.lit(0)).cast("long")
     return out.select(
         "id",
