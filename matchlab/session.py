@@ -92,6 +92,6 @@ def sized_for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITIO
     each iteration scheduling empty tasks, while a large table keeps its
     parallelism.
     """
-    n = df.count()
-    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-n // rows_per_partition)))
-    return cut_lineage(df.repartition(parts))
+    stored = cut_lineage(df)  # so that counting doesn't run the input's plan a second time
+    parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-stored.count() // rows_per_partition)))
+    return cut_lineage(stored.repartition(parts))
