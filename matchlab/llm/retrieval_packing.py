@@ -27,7 +27,6 @@ from matchlab.session import scratch_path
 WINDOW = 4096
 DOCUMENT_END = 2
 SHARD = 1024  # documents that share one index
-QUERY_TERMS = 32  # a seed asks for its rarest tokens
 K1, B = 1.2, 0.75
 KEPT_WORDS = 800_000
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -151,13 +150,10 @@ class ShardIndex:
         self.size = len(shard)
 
     def scores(self, seed: Remainder) -> np.ndarray:
-        """Each document's BM25 score for the seed's rarest tokens that others share."""
+        """Each document's BM25 score for all of the seed's distinct tokens."""
         terms = np.searchsorted(self.terms, np.unique(seed.ids))
-        terms = terms[self.last[terms] - self.first[terms] > 1]
-        out = np.zeros(self.size)
-        for t in terms[np.argsort(-self.idf[terms], kind="stable")[:QUERY_TERMS]]:
-            out[self.documents[self.first[t]:self.last[t]]] += self.weights[self.first[t]:self.last[t]]
-        return out
+        found = [slice(first, last) for first, last in zip(self.first[terms].tolist(), self.last[terms].tolist())]
+        return np.bincount(np.concatenate([self.documents[f] for f in found]), np.concatenate([self.weights[f] for f in found]), self.size)
 
 
 def fill_windows(shard: list[Remainder], window: int = WINDOW) -> tuple[list[list[Remainder]], list[Remainder]]:

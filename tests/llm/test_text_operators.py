@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,20 @@ def test_packing_keeps_every_token_once(spark):
     assert max(windows.values()) <= 4096 and sum(w < 4096 for w in windows.values()) <= 8
 
 
+def test_packing_scores_every_token_of_the_seed():
+    rng = np.random.default_rng(10)
+    texts = [rng.integers(0, 200, n).astype("<u4") for n in rng.integers(50, 400, 30)]
+    shard = [retrieval_packing.Remainder(i, 0, ids, len(ids)) for i, ids in enumerate(texts)]
+    mean = sum(map(len, texts)) / len(texts)
+    expected = np.zeros(len(texts))
+    for token in set(texts[0].tolist()):
+        holders = sum(token in ids for ids in texts)
+        for i, ids in enumerate(texts):
+            times = int((ids == token).sum())
+            expected[i] += np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5)) * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * len(ids) / mean))
+    assert np.allclose(retrieval_packing.ShardIndex(shard).scores(shard[0]), expected)
+
+
 def test_class_model_beats_single_words_on_held_out_texts(spark):
     rng = random.Random(9)
     kinds = [[w + s for w in WORDS] for s in ("x", "y", "z")]  # an "x" word is always followed by a "y" word, and so on
