@@ -6,7 +6,8 @@ full and the others point to it. Each record is a gzip member of its own.
 The reader checks every record (version line, declared length, payload
 digest). Where a check fails it looks for the next gzip member or version line
 that starts a valid record, goes on from there, and reports the bytes it had to
-leave out as a gap.
+leave out as a gap. A gzip member may hold many records: the same search runs in
+its content, as far as that can be decompressed.
 """
 
 from __future__ import annotations
@@ -99,7 +100,10 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = LEA
 
 
 class Found(NamedTuple):
-    """A stretch of an archive: a record with its headers and payload, or a gap with the reason it was left out."""
+    """A stretch of an archive: a record with its headers and payload, or a gap with the reason it was left out.
+
+    All that lies in one gzip member has the member's start and end.
+    """
 
     start: int
     end: int
@@ -131,44 +135,77 @@ def parse_record(data: bytes, start: int = 0) -> tuple[int, dict[str, str], byte
     return end + 4, headers, payload
 
 
-def read_member(data: bytes, start: int) -> tuple[int, bytes]:
-    """End and content of the gzip member at ``start``."""
-    member, parts, at = zlib.decompressobj(31), [], start
+def read_member(data: bytes, start: int) -> tuple[int, bytes, str | None]:
+    """End and content of the gzip member at ``start``; where it is damaged or cut off, what comes before that, and the problem."""
+    member, parts, at, step = zlib.decompressobj(31), [], start, 65536
     while not member.eof:
         if at >= len(data):
-            raise ValueError("gzip member is cut off")
+            return at, b"".join(parts), "gzip member is cut off"
+        before = member.copy()
         try:
-            parts.append(member.decompress(data[at:at + 65536]))
+            parts.append(member.decompress(data[at:at + step]))
         except zlib.error as error:
-            raise ValueError(f"gzip member is damaged: {error}") from None
-        at += 65536
-    return min(at, len(data)) - len(member.unused_data), b"".join(parts)
+            if step == 1:
+                return at, b"".join(parts), f"gzip member is damaged: {error}"
+            member, step = before, step // 2  # an error discards its whole step, so close in on the damaged byte
+            continue
+        at += step
+    return min(at, len(data)) - len(member.unused_data), b"".join(parts), None
+
+
+def salvage_content(content: bytes) -> Iterator[Found]:
+    """Every valid record of decompressed content and the gaps between them, in order."""
+    at = gap = 0
+    problem = None
+    while at < len(content):
+        try:
+            end, headers, payload = parse_record(content, at)
+        except ValueError as error:
+            problem = problem or str(error)
+            at = content.find(VERSION, at + 1)
+            if at < 0:
+                break
+            continue
+        if gap < at:
+            yield Found(gap, at, None, b"", problem)
+        problem = None
+        yield Found(at, end, headers, payload, None)
+        at = gap = end
+    if gap < len(content):
+        yield Found(gap, len(content), None, b"", problem)
 
 
 def salvage(data: bytes) -> Iterator[Found]:
     """Every valid record of an archive, compressed or not, and the gaps between them, in order."""
-    at = gap = 0
+    def next_start(at: int) -> int:
+        return min((i for i in (data.find(GZIP, at), data.find(VERSION, max(at, read))) if i >= 0), default=len(data))
+
+    at = gap = read = 0  # deflate can store records as they are, so version lines before ``read`` may be of records already found
     problem = None
     while at < len(data):
         try:
             if data.startswith(GZIP, at):
-                end, content = read_member(data, at)
-                records, inner = [], 0
-                while inner < len(content):
-                    inner, headers, payload = parse_record(content, inner)
-                    records.append((headers, payload))
+                end, content, damage = read_member(data, at)
+                found = list(salvage_content(content))
+                if damage:  # what reaches the damage counts as damaged
+                    found = [f for f in found if f.end < len(content)]
+                if not any(f.headers is not None for f in found) and (found or damage):
+                    raise ValueError(damage or found[0].problem)
+                if damage:
+                    read = end
+                    end = next_start(at + 1)
+                    found.append(Found(at, end, None, b"", damage))
             else:
                 end, headers, payload = parse_record(data, at)
-                records = [(headers, payload)]
+                found = [Found(at, end, headers, payload, None)]
         except ValueError as error:
             problem = problem or str(error)
-            starts = [i for i in (data.find(GZIP, at + 1), data.find(VERSION, at + 1)) if i >= 0]
-            at = min(starts, default=len(data))
+            at = next_start(at + 1)
             continue
         if gap < at:
             yield Found(gap, at, None, b"", problem)
         problem = None
-        yield from (Found(at, end, headers, payload, None) for headers, payload in records)
+        yield from (f._replace(start=at, end=end) for f in found)
         at = gap = end
     if gap < len(data):
         yield Found(gap, len(data), None, b"", problem)

@@ -188,3 +188,20 @@ def test_salvage_skips_only_damaged_records(packed):
     assert [f.headers["warc-record-id"][-2] for f in found if f.headers] == ["0", "1", "3", "4"]
     assert found[0].start == 0 and found[-1].end == len(data) and all(a.end == b.start for a, b in zip(found, found[1:]))
     assert sum(f.problem is not None for f in found) == 3
+
+
+def test_salvage_keeps_the_valid_records_of_a_shared_member():
+    rng = random.Random(11)
+    records = [web_archive.record_bytes(i, "u", rng.randbytes(3000), None, "2024-01-01T00:00:00Z") for i in range(6)]
+    damaged = records[2][:-100] + b"\0" * 50 + records[2][-50:]  # deliberately corrupted
+    member = zlib.compress(b"".join([*records[:2], damaged, *records[3:]]), 1, 31)
+    last = zlib.compress(web_archive.record_bytes(6, "u", b"last", None, "2024-01-01T00:00:00Z"), 1, 31)
+    broken = member[:-2000] + rng.randbytes(1000) + member[-1000:]  # deliberately corrupted
+
+    def salvaged(data):
+        found = list(web_archive.salvage(data))
+        return [f.headers["warc-record-id"][-2] if f.headers else "gap" for f in found]
+
+    assert salvaged(member + last) == ["0", "1", "gap", "3", "4", "5", "6"]
+    assert salvaged(member[:-2000]) == ["0", "1", "gap", "3", "4", "gap"]
+    assert salvaged(broken + last) == ["0", "1", "gap", "3", "4", "gap", "6"]
