@@ -168,6 +168,24 @@ def test_class_model_beats_single_words_on_held_out_texts(spark):
     assert [got[30 + i].n_tokens for i in range(4)] == [1, 1, 1, 2]
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "ITEM_WORDS", 20)
+    monkeypatch.setattr(class_ngrams, "LOCAL_WORDS", 50)
+    rng = random.Random(12)
+    kinds = [[f"{rng.randrange(10 ** 6)}end" for _ in range(300)] for _ in range(2)]  # equal endings; one kind follows "a", the other "b"
+    common = [["sun", "sky", "sea"], ["run", "row", "ride"]]
+    texts = [" ".join(f"{'ab'[k]} {rng.choice(kinds[k] if rng.random() < 0.5 else common[k])}" for k in (rng.randrange(2) for _ in range(60))) for _ in range(200)]
+    train = frame(spark, texts)
+    counts = class_ngrams.word_counts(train)
+    model = class_ngrams.fit_class_model(train, counts)
+    classes = {bytes(r.word).decode(): r["class"] for r in model.word_classes.collect()}
+    assert len(classes) == counts.count()
+    assert not {classes[w] for w in kinds[0] if w in classes} & {classes[w] for w in kinds[1] if w in classes}
+    right, wrong = (frame(spark, [f"a {kinds[k][i]}" for i in range(20)]) for k in (0, 1))
+    scores = [class_ngrams.scored(d, counts, model).agg(F.sum(F.col("score") - F.col("base_score"))).first()[0] for d in (right, wrong)]
+    assert scores[0] > scores[1] + 20, scores
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a/", "same"), (5, None, "same"), (3, "http://b/\r\nX: y", "same"), (4, "", None), (6, "u", ""), (7, "u", "WARC/1.1\r\n\r\né"), (7, "u", "WARC/1.1\r\n\r\né")]
     folder = scratch_path(spark, "archives")
