@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlab.functions.names import canonical_names
 from matchlab.operators import events as ev
 from matchlab.operators import identity as idm
+from matchlab.operators.players import linked_profiles
 from matchlab.session import scratch_path
 from matchlab.sources.tables import distinct_rows, load_events, read_table
 
@@ -47,3 +48,10 @@ def unmatched_players(spark: SparkSession, base_dir: str) -> DataFrame:
     mapped = idm.identity_map(players, _fantasy_players(spark, base_dir)).select("player_id")
     return players.join(mapped, "player_id", "left_anti").select(
         "player_id", F.col("name").alias("player_name"), "team_name")
+
+
+def linked_player_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fantasy player found on the pitch: its actions there beside its gameweek record."""
+    events = load_events(spark, base_dir, "match_id", "player_id", "event_type", "outcome", "is_shot", "is_goal")
+    history = distinct_rows(read_table(spark, base_dir, "player_history"))
+    return linked_profiles(player_identity_map(spark, base_dir), events, history)

@@ -11,6 +11,7 @@ from matchlab.functions.market import ODDS_COLUMNS
 from matchlab.functions.names import SOURCE_OF_TABLE, canonical_names
 from matchlab.operators import events as ev
 from matchlab.operators import matches as mo
+from matchlab.operators import ratings
 from matchlab.session import scratch_path
 from matchlab.sources import landing
 from matchlab.sources.tables import load_current_matches, load_events, read_table
@@ -155,3 +156,18 @@ def normalize_team_names(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def elo_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per match: both clubs' Elo ratings before it and the home side's win expectation."""
+    return ratings.elo_ratings(load_current_matches(spark, base_dir))
+
+
+def club_goal_strengths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attack and defence factor of every club and the home advantage of its league."""
+    return ratings.goal_strengths(load_current_matches(spark, base_dir))
+
+
+def league_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standings of every league and season."""
+    return ratings.league_table(load_current_matches(spark, base_dir))
