@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.base import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -80,15 +81,18 @@ def scaled_names(features: list[str]) -> list[str]:
 def fit_logistic(train: DataFrame, features: list[str], label: str, c: float = 1.0,
                  weight: str | None = None, scale: bool = True, penalised: bool = True,
                  family: str = "binomial", max_iter: int = MAX_ITER,
-                 unscaled: list[str] | None = None, exact_median: bool = True) -> PipelineModel:
+                 unscaled: list[str] | None = None, exact_median: bool = True,
+                 scalings: list[Scaling] | None = None, first: list[Transformer] | None = None) -> PipelineModel:
     """Fit [fill-and-scale,] assemble and L2 logistic (or unpenalised) on ``train``.
 
     ``unscaled`` columns (e.g. one-hot dummies) join the features as they are.
+    ``scalings`` are used as given instead of being computed from ``train``, and
+    the fitted steps ``first`` run before all others and are saved with them.
     """
-    stages = []
+    stages = list(first or [])
     cols = features
-    if scale:
-        stages.append(scaling_transformer(training_scaling(train, features, exact_median)))
+    if scale and features:
+        stages.append(scaling_transformer(scalings or training_scaling(train, features, exact_median)))
         cols = scaled_names(features)
     cols = cols + list(unscaled or [])
     stages.append(VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep"))

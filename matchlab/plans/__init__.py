@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 JOB_MODULES = [
     "events", "shots", "qualifiers", "matches", "market", "players", "profiles",
-    "ingest", "features", "models", "identity", "roles", "evaluation", "reports", "play",
+    "ingest", "features", "models", "identity", "roles", "evaluation", "reports", "play", "expected_goals", "xg_variants",
 ]
 
 

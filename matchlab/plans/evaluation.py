@@ -135,13 +135,14 @@ def fold_roles(table: DataFrame, folds: int = FOLDS) -> DataFrame:
     return mo.walk_forward_folds(mo.time_positions(table.select("match_id", "match_date")), folds)
 
 
-def _fold_predictions(table: DataFrame, roles: DataFrame, fold: int, goal_features: list[str],
-                      result_features: list[str]) -> DataFrame:
-    """Out-of-fold predictions of one fold: total goals by OLS and result by multinomial logistic."""
-    rows = table.join(roles.where(F.col("fold") == fold), "match_id")
-    # The join spreads a fold's rows over the shuffle partitions; the optimisers
-    # iterate over a copy sized to the fold instead.
-    train, test = sized_for_fitting(rows.where(F.col("role") == "train")), rows.where(F.col("role") == "test")
+def stored_fold(table: DataFrame, roles: DataFrame, fold: int) -> DataFrame:
+    """The rows of one fold with their role, stored in partitions that suit the optimisers' many passes."""
+    return sized_for_fitting(table.join(roles.where(F.col("fold") == fold), "match_id"))
+
+
+def fold_predictions(rows: DataFrame, fold: int, goal_features: list[str], result_features: list[str]) -> DataFrame:
+    """Out-of-fold predictions of one stored fold: total goals by OLS and result by multinomial logistic."""
+    train, test = rows.where(F.col("role") == "train"), rows.where(F.col("role") == "test")
     reg = lg.fit_linear(train, goal_features, "total_goals", scale=True)
     clf = lg.fit_logistic(train, result_features, "result_label", family="multinomial", max_iter=RESULT_ITER)
     goals = reg.transform(test).select("match_id", F.col("prediction").alias("predicted_total_goals"))
@@ -163,7 +164,7 @@ def walk_forward(table: DataFrame, goal_features: list[str], result_features: li
     """Out-of-fold rows of every walk-forward fold; preprocessing and models refitted per fold."""
     roles = roles if roles is not None else cut_lineage(fold_roles(table, folds))
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        parts = list(pool.map(lambda i: _fold_predictions(table, roles, i, goal_features, result_features),
+        parts = list(pool.map(lambda i: fold_predictions(stored_fold(table, roles, i), i, goal_features, result_features),
                               range(1, folds + 1)))
     return union_all(parts)
 
@@ -226,7 +227,7 @@ def feature_sets() -> dict[str, list[str]]:
     blocks = {
         "odds": fe.MARKET_FEATURES, "referee": fe.REFEREE_FEATURES, "strength": fe.STRENGTH_FEATURES,
         "recent_match_form": fe.FORM_FEATURES, "recent_events": fe.EVENT_FORM_FEATURES,
-        "diffs": [c for c in fe.MATCH_FEATURES if c.endswith("_diff")],
+        "diffs": ["strength_rating_diff", *fe.DIFF_FEATURES],
     }
     sets = dict(blocks)
     sets["odds+strength"] = blocks["odds"] + blocks["strength"]
@@ -244,13 +245,14 @@ def feature_subset_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     table = match_model_table(spark, base_dir)
     roles = cut_lineage(fold_roles(table, FOLDS))
-    tasks = [(name, cols, fold) for name, cols in feature_sets().items() for fold in range(1, FOLDS + 1)]
+    stored = {fold: stored_fold(table, roles, fold) for fold in range(1, FOLDS + 1)}
+    tasks = [(name, cols, fold) for name, cols in feature_sets().items() for fold in stored]
 
     def run(task):
         name, cols, fold = task
         # Each fold's predictions are small; materialising them here runs the fits in parallel
         # and keeps the union of all folds a plain scan.
-        return cut_lineage(_fold_predictions(table, roles, fold, cols, cols).withColumn("feature_set", F.lit(name)))
+        return cut_lineage(fold_predictions(stored[fold], fold, cols, cols).withColumn("feature_set", F.lit(name)))
 
     with ThreadPoolExecutor(2 * PARALLEL_FITS) as pool:
         oof = union_all(list(pool.map(run, tasks)))

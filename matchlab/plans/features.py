@@ -24,12 +24,11 @@ from matchlab.functions.market import ODDS_COLUMNS, market_entropy, sample_sd
 from matchlab.functions.names import alias_resolution
 from matchlab.functions.qualifiers import EXACT_FLAGS, exact_flag_columns, qualifier_names
 from matchlab.ml import logistic as lg
-from matchlab.ml.shots import xg_features
 from matchlab.operators import events as ev
 from matchlab.operators import matches as mo
 from matchlab.operators import shots as so
-from matchlab.plans.models import fit_xg, split_shots
-from matchlab.session import cut_lineage, sized_for_fitting
+from matchlab.plans.expected_goals import scored_shots, summed_by_team
+from matchlab.session import cut_lineage, scratch_path, sized_for_fitting
 from matchlab.sources.tables import is_true, load_current_matches, load_events, read_table
 
 GEOMETRY = ["distance_to_goal", "angle_to_goal", "dist_squared", "dist_angle", "is_in_area", "is_central"]
@@ -165,10 +164,15 @@ def team_context(spark: SparkSession, base_dir: str, shots: DataFrame) -> DataFr
         F.when(early > 0, late / early).cast("double").alias("clutch_ratio"))
 
 
-def shot_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per shot: geometry, flags, pressure, build-up, zone, quality, provisional xG, team context."""
+def shot_feature_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per shot: geometry, flags, pressure, build-up, zone, quality, provisional xG, team context.
+
+    The table is written as Parquet to ``out_dir``, by default a fresh folder under
+    the session's checkpoint folder, and returned as stored.
+    """
     shots = scored_shot_table(spark, base_dir)
-    return shots.join(team_context(spark, base_dir, shots), ["match_id", "team_name"], "left")
+    return stored_table(shots.join(team_context(spark, base_dir, shots), ["match_id", "team_name"], "left"),
+                        out_dir or scratch_path(spark, "shot_features"))
 
 
 def xg_provisional(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -177,31 +181,26 @@ def xg_provisional(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("id").alias("shot_id"), "match_id", "team_name", "is_goal", "xg_provisional")
 
 
-def team_match_xg(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per (match_id, canonical team): summed xG, big chances, shots and mean xG per shot.
+def canonical_team_xg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (match_id, canonical team): shots, big chances, summed and mean expected goals.
+
+    Every shot is scored by the eight-feature model, located or not.
+    """
+    aliases = read_table(spark, base_dir, "team_aliases")
+    return summed_by_team(canonical_team(scored_shots(spark, base_dir), "team_name", aliases, "events"))
+
+
+def match_feature_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per match: identifiers, labels and 45 pre-match features.
 
-    Shots are scored by the expected-goals model fitted on the earliest 80% of
-    shots; every shot, located or not, is scored (missing features take the
-    training medians).
+    The table is written as Parquet to ``out_dir``, by default a fresh folder under
+    the session's checkpoint folder, and returned as stored.
     """
-    model = fit_xg(split_shots(spark, base_dir).where(F.col("split") == "train"))
-    events = canonical_events(spark, base_dir).where(is_true("is_shot"))
-    rows = xg_features(events.withColumn("match_date", F.lit(None).cast("date"))).join(
-        events.select(F.col("id").alias("shot_id"), "team_name"), "shot_id")
-    scored = model.transform(rows)
-    xg = lg.positive_probability(scored)
-    return scored.groupBy("match_id", "team_name").agg(
-        F.sum(xg).alias("xg_for"), F.sum("big_chance").alias("big_chances"),
-        F.count("*").alias("shots_scored"), F.avg(xg).alias("mean_xg_per_shot"))
-
-
-def match_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per match: identifiers, labels and 45 pre-match features."""
     matches = canonical_matches(spark, base_dir)
     events = canonical_events(spark, base_dir)
     keys = ["match_id", "team_name"]
     team_events = (ev.team_event_aggregates(events)
-                   .join(team_match_xg(spark, base_dir), keys, "left"))
+                   .join(canonical_team_xg(spark, base_dir), keys, "left"))
     long = mo.team_match_long(matches, keep=("league", "match_date"))
     long = long.join(team_events.withColumnRenamed("team_name", "team"), ["match_id", "team"], "left").select(
         *long.columns, F.coalesce("xg_for", F.lit(0.0)).alias("xg_for"),
@@ -229,10 +228,11 @@ def match_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
              .join(mo.team_strength(long, with_goal_difference=True), "match_id", "left")
              .join(sides, "match_id", "left"))
     table = table.select("*", *[(F.col(f"home_{b}") - F.col(f"away_{b}")).alias(d) for b, d in DIFFS])
-    return table.select("match_id", "match_date", "home_team", "away_team", "referee", "ftr", "total_goals",
-                        *MATCH_FEATURES)
+    table = table.select("match_id", "match_date", "home_team", "away_team", "referee", "ftr", "total_goals", *MATCH_FEATURES)
+    return stored_table(table, out_dir or scratch_path(spark, "match_features"))
 
 
-def write_feature_table(table: DataFrame, out_dir: str) -> None:
-    """Write a feature table as Parquet for the model jobs."""
+def stored_table(table: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``table`` as Parquet to the new folder ``out_dir`` and read it back."""
     table.write.mode("errorifexists").parquet(out_dir)
+    return table.sparkSession.read.schema(table.schema).parquet(out_dir)

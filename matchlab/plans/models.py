@@ -12,12 +12,15 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlab.functions.market import market_favourite
 from matchlab.functions.stats import NORMAL_975, chi2_sf, normal_two_sided_p
 from matchlab.ml import logistic as lg
+from matchlab.ml.categories import category_steps
 from matchlab.ml.diagnostics import vif_table
 from matchlab.ml.shots import XG_FEATURES, located_shots, with_time_split, xg_features
 from matchlab.operators import market as mk
@@ -181,3 +184,68 @@ def logit_inference(spark: SparkSession, base_dir: str) -> DataFrame:
                                        "p_value DOUBLE, ci_low DOUBLE, ci_high DOUBLE, n BIGINT, "
                                        "log_likelihood DOUBLE, null_log_likelihood DOUBLE, "
                                        "mcfadden_r2 DOUBLE, llr_p_value DOUBLE")
+
+
+def result_labels(train: DataFrame) -> list[str]:
+    """The match results that occur, in the order of their labels."""
+    return sorted(r.ftr for r in train.select("ftr").distinct().collect())
+
+
+def labelled(rows: DataFrame, labels: list[str]) -> DataFrame:
+    """``rows`` with ``label``, the place of ``ftr`` in ``labels``."""
+    return rows.withColumn("label", (F.array_position(F.array(*map(F.lit, labels)), F.col("ftr")) - 1).cast("double"))
+
+
+def saved_result_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Home, draw and away probabilities of the latest 20% of matches, from a model of the earlier ones.
+
+    The model knows the main bookmaker's odds and the referee. Fill values,
+    scaling, referees and coefficients are saved as one pipeline to ``out_dir``, by
+    default a fresh folder under the session's checkpoint folder, and the forecast
+    comes from the reloaded pipeline. A referee unknown to it adds nothing.
+    """
+    matches = load_current_matches(spark, base_dir).select("match_id", "match_date", "ftr", "referee", *ODDS)
+    positions = time_positions(matches)
+    cut = int(0.8 * positions.count())
+    rows = sized_for_fitting(matches.join(positions, "match_id"))
+    train, later = rows.where(F.col("position") < cut), rows.where(F.col("position") >= cut).drop("ftr")
+    labels = result_labels(train)
+    share = {r: F.lit(0.0) for r in "HDA"}
+    if not labels:
+        return later.limit(0).select("match_id", *[p.alias(f"prob_{r.lower()}") for r, p in share.items()])
+    if len(labels) == 1:
+        return later.select("match_id", *[F.lit(float(r == labels[0])).alias(f"prob_{r.lower()}") for r in "HDA"])
+    known = train.agg(*[F.count(c).alias(c) for c in ODDS]).first()
+    steps = category_steps(train, "referee", "referees")
+    model = lg.fit_logistic(labelled(train, labels), [c for c in ODDS if known[c]], "label", family="multinomial",
+                            unscaled=["referees"] if steps else [], first=steps)
+    out_dir = out_dir or scratch_path(spark, "result-model")
+    model.write().save(out_dir)
+    chance = vector_to_array(F.col("probability"))
+    share |= {r: chance[i] for i, r in enumerate(labels)}
+    return PipelineModel.load(out_dir).transform(later).select("match_id", *[share[r].alias(f"prob_{r.lower()}") for r in "HDA"])
+
+
+def core_models_in_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training scores of the home-goals and the result model, fitted on all matches, beside the market's.
+
+    Per model: the matches it used, its metric and score. Matches with a missing
+    value in a model's columns are left out of that model; the market is scored on
+    those of the result model.
+    """
+    matches = load_current_matches(spark, base_dir)
+    goals = sized_for_fitting(matches.select(*HOME_GOALS_FEATURES, "fthg").dropna())
+    results = sized_for_fitting(matches.select(*ODDS, "ftr").dropna())
+    n_goals, n_results = goals.count(), results.count()
+    error = lg.last_stage(lg.fit_linear(goals, HOME_GOALS_FEATURES, "fthg")).summary.meanSquaredError if n_goals else None
+    labels = result_labels(results)
+    hits = None
+    if len(labels) > 1:
+        model = lg.fit_logistic(labelled(results, labels), ODDS, "label", scale=False, family="multinomial")
+        hits = model.transform(labelled(results, labels)).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    elif labels:
+        hits = 1.0
+    shortest = market_favourite(*[-F.col(c) for c in ODDS])
+    market = results.agg(F.avg((shortest == F.col("ftr")).cast("double"))).first()[0]
+    rows = [("linear", n_goals, "mse", error), ("logistic", n_results, "accuracy", hits), ("market", n_results, "accuracy", market)]
+    return spark.createDataFrame(rows, "model string, n long, metric string, score double")

@@ -94,4 +94,5 @@ def sized_for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITIO
     """
     stored = cut_lineage(df)  # so that counting doesn't run the input's plan a second time
     parts = max(1, min(df.sparkSession.sparkContext.defaultParallelism * 4, -(-stored.count() // rows_per_partition)))
-    return cut_lineage(stored.repartition(parts))
+    # Fewer partitions are the stored ones read together; only more need another copy.
+    return stored.coalesce(parts) if parts <= stored.rdd.getNumPartitions() else cut_lineage(stored.repartition(parts))
