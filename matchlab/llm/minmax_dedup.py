@@ -3,10 +3,14 @@
 Every hash function gives two signature values, the least and the greatest
 hash of a document's shingles, so half the hash evaluations fill the same
 number of bands. Documents with equal shingle sets are one node from the start.
-Nodes that share a band are compared in two rounds: first each with the node
-of its band that has the fewest shingles of its own, which settles groups of
-copies with one comparison a member; then, among bands that still hold several components, every pair across
-components. Within a component no further comparison can change the result.
+Nodes that share a band are compared in two rounds. First each meets the centre
+of its band, the node with the fewest shingles of its own, which settles groups
+of copies with one comparison a member. Within a component no further comparison
+can change the result. In bands that still hold several components, a node is
+then described by its differences from the centre. Two nodes of which one isn't
+similar to the centre can only be similar to each other if they have more than
+about half of a node's differences in common, so only nodes that share one of
+their first differences in a fixed order are compared.
 """
 
 from __future__ import annotations
@@ -122,6 +126,40 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(confirm, "a binary, b binary")
 
 
+def telling_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The differences from the centre by which a similar member of another component must be found.
+
+    ``members`` has centre, node, root and ``apart``, whether the node is in another
+    component than its centre. Returned are centre, shingle, node, root, apart,
+    size and ``first``. Let a node lack l of the centre's c shingles and add a. For
+    two nodes x and y with at least ``percent`` p of their union in common, of which
+    x isn't similar to the centre, the shared differences number more than
+    (100 l + p a) / (100 + p) with l and a of y, and at least
+    (p |x| + (100 + p) l - 100 c) / (100 + p) with l of x. If two sets have so many
+    elements in common, they share one even among the first elements of each, up to its
+    size less that number. ``first`` marks the elements needed by the first of the
+    bounds. Added shingles come before lacked ones, as fewer nodes share them.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (apart, left, right) in enumerate(zip(batch.column("apart").to_pylist(), batch.column("left"), batch.column("right"))):
+                c, x = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
+                added, lacked = np.setdiff1d(x, c, assume_unique=True), np.setdiff1d(c, x, assume_unique=True)
+                differences = np.concatenate([added, lacked])
+                first = len(differences) - (100 * len(lacked) + percent * len(added)) // (100 + percent)
+                least = max(1, -((100 * len(c) - percent * len(x) - (100 + percent) * len(lacked)) // (100 + percent)))
+                used = differences[:max(first, len(differences) - least + 1) if apart else first].view(np.int64)
+                same = batch.slice(i, 1).select(["centre", "node", "root", "apart"]).take(pa.array(np.zeros(len(used), int)))
+                yield pa.record_batch([*same.columns, pa.array(used), pa.array(np.full(len(used), len(x))), pa.array(np.arange(len(used)) < first)],
+                                      [*same.schema.names, "shingle", "size", "first"])
+
+    left = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("left"))
+    both = members.join(left, "centre").join(sets.select("node", F.col("shingles").alias("right")), "node")
+    return both.select("centre", "node", "root", "apart", "left", "right").mapInArrow(
+        describe, "centre binary, node binary, root binary, apart boolean, shingle long, size long, first boolean")
+
+
 def shareable_sizes(sets: DataFrame) -> DataFrame:
     """node and ``shareable``, how many of its shingles at least one other node of ``sets`` holds, too."""
 
@@ -171,8 +209,8 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, size:
     nothing.
     """
     signed = cut_lineage(signatures(documents, size))
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min(F.struct("content_key", "n_shingles", "bands")).alias("s")).select("node", "s.*")
-    rows = cut_lineage(nodes.select("node", "content_key", "n_shingles", F.explode("bands").alias("band")))
+    nodes = cut_lineage(signed.where("node is not null").groupBy("node").agg(F.min(F.struct("content_key", "n_shingles", "bands")).alias("s")).select("node", "s.*"))
+    rows = nodes.select("node", "content_key", "n_shingles", F.explode("bands").alias("band"))
     several = rows.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     shared = cut_lineage(rows.join(several, "band"))
     sets = cut_lineage(full_sets(documents, shared, size))
@@ -197,10 +235,14 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, size:
     placed = cut_lineage(placed.join(mixed_bands, "band").drop("shareable"))
     still = shareable_sizes(sets.join(placed.select("node").distinct(), "node", "left_semi"))
     placed = cut_lineage(placed.join(still, "node").where(100 * F.col("shareable") >= percent * F.col("n_shingles")))
-    x, y = placed.alias("x"), placed.alias("y")
-    compared = (F.col("x.node") == F.col("x.centre.node")) | (F.col("y.node") == F.col("x.centre.node"))
-    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") < F.col("y.root")) & ~compared
-                    & may_link(lambda c: F.col(f"x.{c}"), lambda c: F.col(f"y.{c}")))
+    centres = found.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
+    members = (placed.select(F.col("centre.node").alias("centre"), "node", "root").where("centre <> node").distinct()
+               .join(centres, "centre", "left").withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre")))
+    told = cut_lineage(telling_differences(members, sets, percent))
+    x, y = told.where("apart").alias("x"), told.where("first").alias("y")
+    across = x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
+                    & (~F.col("y.apart") | (F.col("x.first") & (F.col("x.node") < F.col("y.node"))))
+                    & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
     more = similar_pairs(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent)
     found = components(links.union(more))
 

@@ -223,3 +223,30 @@ def test_salvage_keeps_the_valid_records_of_a_shared_member():
     assert salvaged(member + last) == ["0", "1", "gap", "3", "4", "5", "6"]
     assert salvaged(member[:-2000]) == ["0", "1", "gap", "3", "4", "gap"]
     assert salvaged(broken + last) == ["0", "1", "gap", "3", "4", "gap", "6"]
+
+
+def test_groups_just_around_the_limit_lose_no_link(spark):
+    """Copies of one text with a few words changed, dropped or added, so that many pairs lie close to the similarity limit."""
+    random = np.random.default_rng(11)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base)]
+    for i in range(150):
+        words = list(base)
+        for at in sorted(random.choice(60, random.integers(1, 5), replace=False), reverse=True):
+            words[at:at + 1] = [[f"n{i}x{at}"], [], [words[at], f"n{at % 7}"]][random.integers(3)]
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 3]) for i in range(len(t.split()) - 2)} for t in texts]
+    root = list(range(len(texts)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                root[max(find(i), find(j))] = min(find(i), find(j))
+    found = minmax_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: find(i) for i in range(len(texts))}
+    assert len({find(i) for i in range(len(texts))}) > 5
