@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlab.llm.corpus import read_corpus
+from matchlab.session import cut_lineage
 
 # Bounds of the fit: labelled texts it learns from and features it keeps.
 SAMPLE_ROWS = 20_000
@@ -207,10 +208,14 @@ class _WordWeights(dict):
         return total
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and toxic of the labelled documents; of repeated labels the highest counts."""
-    labels = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return documents.select("doc_id", "text").join(labels, "doc_id")
+def labelled_texts(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """doc_id, text and toxic of about ``rows`` labelled documents; of repeated labels the highest counts.
+
+    The labels are sampled before they meet the documents, so only the sample's ids
+    travel and only its texts are stored.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return cut_lineage(documents.select("doc_id", "text").join(F.broadcast(bounded_sample(labels, rows)), "doc_id"))
 
 
 def document_severity(spark: SparkSession, base_dir: str) -> DataFrame:
