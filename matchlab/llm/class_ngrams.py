@@ -16,10 +16,12 @@ bounded size; the rest are joined with the full counts and classes.
 from __future__ import annotations
 
 import hashlib
+import uuid
 import zlib
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import read_corpus
-from matchlab.session import cut_lineage
+from matchlab.session import cut_lineage, scratch_path
 
 ITEM_WORDS, ENDINGS, CLASSES = 1000, 128, 64
 LOCAL_WORDS = 200_000
@@ -37,6 +39,7 @@ TEXT_END = b""
 COUNTED_AT_ONCE = 500_000
 SWEEPS = 2
 BLOCK_TOKENS = 1_000_000
+MOST_BUCKETS = 100_000
 PART_WORDS = 50_000  # about so many words choose their class in one task
 
 
@@ -292,11 +295,33 @@ class _Items(dict):
         return item
 
 
+@contextmanager
+def bucketed(blocks: DataFrame, buckets: int) -> Iterator[DataFrame]:
+    """``blocks`` stored in buckets by their number, so that joins on it leave the texts where they are.
+
+    The files lie under the session's checkpoint folder. The catalogue entry that
+    tells Spark of the buckets lasts as long as the context.
+    """
+    spark, name = blocks.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
+    blocks.write.bucketBy(buckets, "block").option("path", scratch_path(spark, name)).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def fit_class_model(documents: DataFrame, counts: DataFrame) -> ClassModel:
     """Give every word a class and estimate the model from every text and ``counts``, the word counts of the same texts."""
     by_rank = [F.col("word") != TEXT_END, F.desc("n"), "word"]
     first = counts.orderBy(*by_rank).limit(ITEM_WORDS).toArrow()["word"].to_pylist() or [TEXT_END]
-    blocks = cut_lineage(encoded(documents, first))
+    cores, total = documents.sparkSession.sparkContext.defaultParallelism, counts.agg(F.sum("n")).first()[0] or 0
+    with bucketed(encoded(documents, first), min(max(cores, total // BLOCK_TOKENS), MOST_BUCKETS)) as blocks:
+        return fitted_model(blocks, counts, first)
+
+
+def fitted_model(blocks: DataFrame, counts: DataFrame, first: list[bytes]) -> ClassModel:
+    """The model of the texts in ``blocks``; ``first`` are the words that start with a class of their own choice."""
+    by_rank = [F.col("word") != TEXT_END, F.desc("n"), "word"]
     item_class = exchange_classes(follow_counts(blocks, "items", np.int16, len(first) + ENDINGS), CLASSES).astype(np.uint8)
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -131,7 +131,8 @@ def telling_differences(members: DataFrame, sets: DataFrame, percent: int) -> Da
 
     ``members`` has centre, node, root and ``apart``, whether the node is in another
     component than its centre. Returned are centre, shingle, node, root, apart,
-    size and ``first``. Let a node lack l of the centre's c shingles and add a. For
+    size, ``first`` and ``linked``, whether a node from another component is similar to
+    the centre after all; it no longer counts as apart then. Let a node lack l of the centre's c shingles and add a. For
     two nodes x and y with at least ``percent`` p of their union in common, of which
     x isn't similar to the centre, the shared differences number more than
     (100 l + p a) / (100 + p) with l and a of y, and at least
@@ -149,15 +150,19 @@ def telling_differences(members: DataFrame, sets: DataFrame, percent: int) -> Da
                 differences = np.concatenate([added, lacked])
                 first = len(differences) - (100 * len(lacked) + percent * len(added)) // (100 + percent)
                 least = max(1, -((100 * len(c) - percent * len(x) - (100 + percent) * len(lacked)) // (100 + percent)))
+                both = len(x) - len(added)
+                linked = apart and 100 * both >= percent * (len(c) + len(added))
+                apart = apart and not linked
                 used = differences[:max(first, len(differences) - least + 1) if apart else first].view(np.int64)
-                same = batch.slice(i, 1).select(["centre", "node", "root", "apart"]).take(pa.array(np.zeros(len(used), int)))
-                yield pa.record_batch([*same.columns, pa.array(used), pa.array(np.full(len(used), len(x))), pa.array(np.arange(len(used)) < first)],
-                                      [*same.schema.names, "shingle", "size", "first"])
+                same = batch.slice(i, 1).select(["centre", "node", "root"]).take(pa.array(np.zeros(len(used), int)))
+                flags = [pa.array(np.full(len(used), v)) for v in (apart, linked, len(x))]
+                yield pa.record_batch([*same.columns, *flags, pa.array(used), pa.array(np.arange(len(used)) < first)],
+                                      [*same.schema.names, "apart", "linked", "size", "shingle", "first"])
 
     left = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("left"))
     both = members.join(left, "centre").join(sets.select("node", F.col("shingles").alias("right")), "node")
     return both.select("centre", "node", "root", "apart", "left", "right").mapInArrow(
-        describe, "centre binary, node binary, root binary, apart boolean, shingle long, size long, first boolean")
+        describe, "centre binary, node binary, root binary, apart boolean, linked boolean, size long, shingle long, first boolean")
 
 
 def shareable_sizes(sets: DataFrame) -> DataFrame:
@@ -231,20 +236,27 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT, size:
     found = components(links)
 
     placed = shared.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    centres = found.select(F.col("node").alias("_node"), F.col("root").alias("centre_root"))
+    placed = cut_lineage(placed.join(centres, F.col("centre.node") == F.col("_node"), "left").drop("_node").withColumn("centre_root", F.coalesce("centre_root", "centre.node")))
+    # Some bands lack the middle of their group. Their nodes are described from the node that is the centre of most other bands of
+    # their own centre; a single common band may be chance.
+    met = placed.groupBy(F.col("node").alias("_node"), F.col("centre.node").alias("middle"), F.col("centre_root").alias("middle_root")).agg(F.count("*").alias("times"))
+    middles = met.where("_node <> middle and times > 1").groupBy("_node").agg(F.max(F.struct("times", "middle", "middle_root")).alias("most"))
     mixed_bands = placed.groupBy("band").agg((F.min("root") < F.max("root")).alias("open")).where("open").select("band")
     placed = cut_lineage(placed.join(mixed_bands, "band").drop("shareable"))
     still = shareable_sizes(sets.join(placed.select("node").distinct(), "node", "left_semi"))
     placed = cut_lineage(placed.join(still, "node").where(100 * F.col("shareable") >= percent * F.col("n_shingles")))
-    centres = found.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
-    members = (placed.select(F.col("centre.node").alias("centre"), "node", "root").where("centre <> node").distinct()
-               .join(centres, "centre", "left").withColumn("apart", F.col("root") != F.coalesce("centre_root", "centre")))
+    members = (placed.join(middles, F.col("centre.node") == F.col("_node"), "left")
+               .select(F.coalesce("most.middle", "centre.node").alias("centre"), "node", "root",
+                       (F.col("root") != F.coalesce("most.middle_root", "centre_root")).alias("apart"))
+               .where("centre <> node").distinct())
     told = cut_lineage(telling_differences(members, sets, percent))
     x, y = told.where("apart").alias("x"), told.where("first").alias("y")
     across = x.join(y, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
                     & (~F.col("y.apart") | (F.col("x.first") & (F.col("x.node") < F.col("y.node"))))
                     & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")))
     more = similar_pairs(across.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent)
-    found = components(links.union(more))
+    found = components(links.union(more).union(told.where("linked").select("centre", "node").distinct()))
 
     labelled = signed.join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
