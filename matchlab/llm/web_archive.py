@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -54,6 +53,13 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` in the file system that Spark itself would use for it, so that workers write where Spark reads; a plain path if that is local."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return "/" + full.removeprefix("file:").lstrip("/") if full.startswith("file:") else full
+
+
 def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = LEAST_REVISIT_BYTES) -> int:
     """Write page_id, url and html of every row as records into new archives in ``folder``; returns their number.
 
@@ -69,8 +75,10 @@ def write_archives(pages: DataFrame, folder: str, least_revisit_bytes: int = LEA
     records = pages.join(repeated, "digest", "left").select("page_id", "url", "html", refers_to.alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
+    target = full_uri(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder if "://" in folder else os.path.abspath(folder))
+        store, root = fs.FileSystem.from_uri(target)
         store.create_dir(root, recursive=True)
         task = TaskContext.get()
         written, members, size, archives = 0, [], 0, 0

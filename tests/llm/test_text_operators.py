@@ -250,3 +250,11 @@ def test_groups_just_around_the_limit_lose_no_link(spark):
     found = minmax_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: find(i) for i in range(len(texts))}
     assert len({find(i) for i in range(len(texts))}) > 5
+
+
+def test_archives_are_read_where_they_are_written(spark, tmp_path):
+    """A folder may be named with Spark's short form of a local address or as a plain path."""
+    pages = spark.createDataFrame([(1, "u", "<p>"), (2, "v", None)], "page_id long, url string, html string")
+    for folder in (f"file:{tmp_path}/short form", f"file://{tmp_path}/long", f"{tmp_path}/plain"):
+        assert web_archive.write_archives(pages, folder) == 2
+        assert sorted(r.page_id for r in web_archive.read_archives(spark, folder).collect()) == [1, 2]
