@@ -37,8 +37,11 @@ def words(text: Column) -> Column:
 
 
 def windows(df: DataFrame, name: str, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Add ``name``: ``combine`` folded over each run of ``SHINGLE`` words of ``_words``; empty for shorter texts."""
-    count = F.greatest(F.size("_words") - SHINGLE + 1, F.lit(0))
+    """Add ``name``: ``combine`` folded over each run of ``SHINGLE`` words of ``_words``.
+
+    A text of fewer words is one run; ``combine`` then gets nulls for the words it lacks.
+    """
+    count = F.greatest(F.size("_words") - SHINGLE + 1, F.least(F.size("_words"), F.lit(1)))
     return df.withColumn(name, reduce(lambda a, b: F.zip_with(a, b, combine), [F.slice("_words", i + 1, count) for i in range(SHINGLE)]))
 
 
@@ -46,8 +49,8 @@ def sketches(items: DataFrame) -> DataFrame:
     """item_id, item_size, least_hits and one row per sketched ``shingle`` hash.
 
     ``items`` has item_id and text. Of rows that repeat an id each text is an
-    item of its own. Items of fewer than ``SHINGLE`` words have no shingle and
-    match nothing.
+    item of its own. An item of fewer than ``SHINGLE`` words is one shingle, which
+    only a document of the same words holds. Items without words match nothing.
     """
     hashed = windows(items.withColumn("_words", words(F.col("text"))), "_hashes", lambda a, b: F.xxhash64(a, b))
     hashed = hashed.select("item_id", F.xxhash64("text").alias("item_text"), F.array_sort(F.array_distinct("_hashes")).alias("hashes"))

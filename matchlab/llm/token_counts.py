@@ -10,8 +10,8 @@ compiled when a text first reaches them and are kept for the worker's life.
 A space after another character always begins a new token, so the transducer
 is back in its start state there. What a stretch of text does to the count is
 therefore its count between the outermost spaces and the open ends on both
-sides. These maps compose associatively, which lets a text be counted in
-chunks.
+sides. These maps compose associatively, so the chunks of a long text are
+counted in separate tasks and their maps composed in a tree.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +31,8 @@ from matchlab.llm.corpus import read_corpus
 
 SPACE = "▁"
 CHUNK = 1 << 16
+# Neighbouring chunk maps that one task composes; a text has fewer than NEIGHBOURS ** 2 chunks.
+NEIGHBOURS = 256
 # A worker's caches are emptied beyond these sizes; counts don't depend on them.
 KEPT_WORDS, KEPT_STATES, KEPT_NEIGHBOURS = 400_000, 300_000, 400_000
 TOKEN_LIMIT = 4096
@@ -165,17 +167,72 @@ class _WordCounts(dict):
         return n
 
 
+@lru_cache(maxsize=1)
+def worker_transducer(model_path: str) -> TokenTransducer:
+    """The transducer that a worker keeps for all its tasks."""
+    return TokenTransducer(model_path)
+
+
 def with_token_counts(documents: DataFrame, model_path: str) -> DataFrame:
-    """doc_id, n_bytes and n_tokens of every row's whole ``text``; null counts as empty."""
+    """doc_id, n_bytes and n_tokens of every row's whole ``text``; null counts as empty.
+
+    Texts of up to ``CHUNK`` characters are counted where they are read. The chunks
+    of longer ones are spread over tasks.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = TokenTransducer(model_path)
+        transducer = worker_transducer(model_path)
         for batch in batches:
-            text = batch.column("text").fill_null("")
+            text = batch.column("text")
             tokens = pa.array([transducer.count(t.as_py()) for t in text], pa.int64())
             yield pa.record_batch([batch.column("doc_id"), pc.binary_length(text).cast(pa.int64()), tokens], ["doc_id", "n_bytes", "n_tokens"])
 
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    is_long = F.length("text") > CHUNK
+    short = texts.where(~is_long).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    long = texts.where(is_long).withColumn("text_key", F.sha2("text", 256))
+    counts = long_text_counts(long.select("text_key", "text"), model_path)
+    return short.unionByName(long.select("doc_id", "text_key", F.octet_length("text").cast("long").alias("n_bytes")).join(counts, "text_key").drop("text_key"))
+
+
+def long_text_counts(texts: DataFrame, model_path: str) -> DataFrame:
+    """text_key and n_tokens of each distinct text, from text_key and ``text``.
+
+    Each chunk's map is made by itself. Runs of ``NEIGHBOURS`` maps are then composed
+    side by side, and their results once more, which covers the longest text that
+    a row can hold.
+    """
+
+    def as_batch(keys: pa.Array, parts: pa.Array, maps: list[ChunkMap]) -> pa.RecordBatch:
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*maps), (pa.string(), pa.int64(), pa.string()))]
+        return pa.record_batch([keys, parts, *columns], ["text_key", "part", *ChunkMap._fields])
+
+    def map_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = worker_transducer(model_path)
+        for batch in batches:
+            if batch.num_rows:
+                yield as_batch(batch.column("text_key"), batch.column("part"), [transducer.chunk_map(c.as_py()) for c in batch.column("chunk")])
+
+    def compose_run(key: tuple[pa.Scalar, pa.Scalar], run: pa.Table) -> pa.Table:
+        maps = [ChunkMap(**row) for row in run.sort_by("part").select(ChunkMap._fields).to_pylist()]
+        whole = reduce(worker_transducer(model_path).compose, maps)
+        return pa.Table.from_batches([as_batch(pa.array([key[0].as_py()]), pa.array([key[1].as_py()], pa.int64()), [whole])])
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transducer = worker_transducer(model_path)
+        for batch in batches:
+            tokens = [inner.as_py() + transducer.closed(tail.as_py()) for inner, tail in zip(batch.column("inner"), batch.column("tail"))]
+            yield pa.record_batch([batch.column("text_key"), pa.array(tokens, pa.int64())], ["text_key", "n_tokens"])
+
+    # The same chunks as those of ``chunks``.
+    marked = F.concat(F.lit(" "), F.translate("text", SPACE, " "))
+    pieces = F.regexp_extract_all(marked, F.lit(f"(?s).{{1,{CHUNK}}} *"), F.lit(0))
+    parts = texts.select("text_key", F.posexplode(pieces).alias("part", "chunk")).withColumn("part", F.col("part").cast("long"))
+    schema = "text_key string, part long, head string, inner long, tail string"
+    maps = parts.dropDuplicates(["text_key", "part"]).mapInArrow(map_chunks, schema)
+    for _ in range(2):
+        maps = maps.groupBy("text_key", F.floor(F.col("part") / NEIGHBOURS).alias("run")).applyInArrow(compose_run, schema)
+    return maps.mapInArrow(close, "text_key string, n_tokens long")
 
 
 def document_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

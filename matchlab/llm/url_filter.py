@@ -3,11 +3,12 @@
 Two smoothed variable-order Markov models, one of accepted and one of rejected
 URLs, give each character a probability after up to ``ORDER - 1`` preceding
 characters. A URL's score is the mean difference of the two log-probabilities
-over its characters, and the cut between allow and block is calibrated on
-labelled URLs that the models have not seen.
+over all its characters after the scheme, query string and fragment included,
+and the cut between allow and block is calibrated on labelled URLs that the
+models have not seen.
 
-Characters fall into 32 classes, so the finished ratio is a dense table of
-``32 ** ORDER`` numbers whatever the corpus size. It is looked up by position
+Characters fall into a few classes, so the finished ratio is a dense table of
+``CLASSES ** ORDER`` numbers whatever the corpus size. It is looked up by position
 inside one expression: scoring neither joins nor shuffles.
 """
 
@@ -23,7 +24,7 @@ from matchlab.session import cut_lineage
 
 # Letters, one class for all digits, and URL punctuation; anything else, and
 # what precedes the first character, is class 0.
-SYMBOLS = "abcdefghijklmnopqrstuvwxyz0./-_"
+SYMBOLS = "abcdefghijklmnopqrstuvwxyz0./-_?=&%#"
 CLASSES = len(SYMBOLS) + 1
 ORDER = 4
 SMOOTHING = 2.0
@@ -43,6 +44,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_address(url: Column) -> Column:
+    """All text after the first ``://``; empty without ``://``."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)", 1), F.lit(""))
+
+
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
     """The longest rule whose host is ``host`` or a parent domain of it and whose path starts ``path``; else null."""
     fits = []
@@ -133,9 +139,9 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     judged = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules], F.lit(None).cast("string"))
-    judged = with_grams(judged, F.concat("host", "path"))
+    judged = with_grams(judged, url_address(F.col("url")))
     labelled = judged.where(F.col("rule").isNotNull()).withColumn("accepted", by_rule == "allow")
-    unseen = F.pmod(F.crc32(F.concat("host", "path")), F.lit(HELD_OUT_SHARE)) == 0
+    unseen = F.pmod(F.crc32(url_address(F.col("url"))), F.lit(HELD_OUT_SHARE)) == 0
     ratios = cut_lineage(log_ratio_table(labelled.where(~unseen)))
     cut = cut_lineage(calibrated_cut(with_score(labelled.where(unseen), ratios)))
     by_model = F.when(F.col("score") >= F.coalesce(cut.scalar(), F.lit(0.0)), "allow").otherwise("block")

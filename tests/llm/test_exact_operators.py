@@ -39,6 +39,14 @@ def test_model_tells_unseen_urls_apart(spark):
     assert right >= 0.9 * len(unseen)
 
 
+def test_the_query_string_is_judged_too(spark):
+    # Made-up addresses that differ only after the question mark.
+    rows = [(i, f"http://a.example.{tld}/fr/page?ref={word}{i}") for i in range(300) for tld, word in [[("net", "casino"), ("org", "library")][i % 2]]]
+    rows += [(1000, "http://a.example.info/page?ref=casino"), (1001, "http://a.example.info/page?ref=library")]
+    out = url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string"), url_filter.PAGE_RULES)
+    assert {r.page_id: r.verdict for r in out.where("page_id >= 1000").collect()} == {1000: "block", 1001: "allow"}
+
+
 def test_empty_pages_give_no_rows(spark):
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string"), url_filter.PAGE_RULES).count() == 0
 

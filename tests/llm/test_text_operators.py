@@ -62,13 +62,13 @@ def test_long_chain_of_links_is_one_component(spark):
 
 def test_contained_items_match_shingle_sets(spark):
     rng = random.Random(4)
-    items = [prose(rng, n) for n in (5, 12, 40, 300)] + ["too short", None, ""]
+    items = [prose(rng, n) for n in (5, 12, 40, 300)] + ["too short", None, "", "Two words!"]
     texts = [*ODD, *[prose(rng, 2000) + " " + item.upper() + ", " + prose(rng, 50) for item in items[:4]], prose(rng, 100) + " " + items[2][:len(items[2]) // 2], items[1], items[1]]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in containment.contained_items(frame(spark, texts), benchmark).collect()}
-    assert got == {(8, 0), (9, 1), (10, 2), (11, 3), (13, 1), (14, 1)}
+    assert got == {(8, 0), (9, 1), (10, 2), (11, 3), (13, 1), (14, 1), (4, 7)}  # "two words" is in no longer text
     kept = containment.without_items(frame(spark, texts).withColumn("item_id", F.lit("clash")), benchmark)
-    assert {r.doc_id for r in kept.collect()} == {*range(8), 12} and kept.columns == ["doc_id", "text", "item_id"]
+    assert {r.doc_id for r in kept.collect()} == {*range(8), 12} - {4} and kept.columns == ["doc_id", "text", "item_id"]
 
 
 def test_severity_on_held_out_texts(spark):
@@ -92,11 +92,13 @@ def test_severity_on_held_out_texts(spark):
     assert severity.without_toxic(docs, untrained).count() == len(texts)
 
 
-def test_token_counts_match_the_library(spark):
+@pytest.mark.parametrize("chunk", [token_counts.CHUNK, 7])
+def test_token_counts_match_the_library(spark, monkeypatch, chunk):
     from sentencepiece import SentencePieceProcessor
 
     path, rng = tokenizer("piece_bpe_32k.model"), random.Random(7)
-    texts = [*ODD, *["".join(rng.choice("aabeinst  \n,.'1é▁日😀ABT") for _ in range(rng.randrange(60))) for _ in range(800)], "the thing " * 20000]
+    texts = [*ODD, *["".join(rng.choice("aabeinst  \n,.'1é▁日😀ABT") for _ in range(rng.randrange(60))) for _ in range(800)], "the thing " * 20000, "the thing " * 20000]
+    monkeypatch.setattr(token_counts, "CHUNK", chunk)
     library = SentencePieceProcessor(model_file=path)
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.with_token_counts(frame(spark, texts), path).collect()}
     assert got == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(texts)}
