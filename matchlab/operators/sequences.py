@@ -1,4 +1,4 @@
-"""What stands before or after an event within its match: the running score and the next touch.
+"""What stands before or after an event within its match: the running score, the next touch and possessions.
 
 Events are ordered by minute, second and id. No task orders a whole match:
 rows are ordered within a short slice of the clock, and a summary with one row
@@ -67,3 +67,32 @@ def pass_receivers(events: DataFrame) -> DataFrame:
 def pass_network(events: DataFrame) -> DataFrame:
     """Received passes per match, team, passer and receiver."""
     return pass_receivers(events).groupBy("match_id", "team_name", "passer_id", "receiver_id").agg(F.count("*").alias("passes"))
+
+
+def possessions(events: DataFrame) -> DataFrame:
+    """One row per possession: an unbroken run of touches by one team within a period.
+
+    ``events`` are distinct events with id, match_id, period, minute, second,
+    team_name, player_id, event_type, outcome, is_touch, is_shot and is_goal.
+    Events that are no touch, or have no team, neither count nor break a run.
+    """
+    minute = ["match_id", "period", "minute"]
+    place = F.struct("second", "id")
+    clock = F.col("minute").cast("long") * 60 + F.col("second")
+    touches = events.where(is_true("is_touch") & F.col("team_name").isNotNull())
+    # Runs are numbered within their minute, then by the runs that began in earlier minutes.
+    in_minute = Window.partitionBy(*minute).orderBy("second", "id")
+    changed = F.coalesce(F.lag("team_name").over(in_minute) != F.col("team_name"), F.lit(False)).cast("long")
+    rows = touches.withColumn("changed", changed).withColumn("run", F.sum("changed").over(in_minute))
+    minutes = rows.groupBy(*minute).agg(F.min_by("team_name", place).alias("first"), F.max_by("team_name", place).alias("last"), F.sum("changed").alias("changes"))
+    in_period = Window.partitionBy("match_id", "period").orderBy("minute")
+    begins = F.coalesce(F.lag("last").over(in_period) != F.col("first"), F.lit(False)).cast("long")
+    minutes = minutes.withColumn("begins", begins)
+    before = F.sum(F.col("begins") + F.col("changes")).over(in_period) - F.col("changes")
+    numbered = rows.join(minutes.select(*minute, before.alias("before")), minute).withColumn("run", F.col("run") + F.col("before"))
+    moment = F.struct("minute", "second", "id")
+    return numbered.groupBy("match_id", "period", "run", "team_name").agg(
+        F.min_by("id", moment).alias("first_event_id"), F.max_by("id", moment).alias("last_event_id"), F.count("*").alias("touches"),
+        F.count_if(is_completed_pass()).alias("completed_passes"), F.count_distinct("player_id").alias("players"),
+        F.count_if(is_true("is_shot")).alias("shots"), F.count_if(is_true("is_goal")).alias("goals"), (F.max(clock) - F.min(clock)).alias("seconds"),
+    ).select("first_event_id", "last_event_id", "match_id", "period", "team_name", "touches", "completed_passes", "players", "shots", "goals", "seconds")

@@ -1,4 +1,4 @@
-"""Jobs over the course of play: score at each shot, passing networks and expected threat."""
+"""Jobs over the course of play: score at each shot, passing networks, possessions and expected threat."""
 
 from __future__ import annotations
 
@@ -19,6 +19,12 @@ def pass_network(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequences.pass_network(load_events(spark, base_dir, "match_id", "minute", "second", "team_name", "player_id", "event_type", "outcome"))
 
 
+def possession_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every possession of every match, with its length, completed passes, players, shots and goals."""
+    return sequences.possessions(load_events(spark, base_dir, "match_id", "period", "minute", "second", "team_name", "player_id", "event_type", "outcome",
+                                             "is_touch", "is_shot", "is_goal"))
+
+
 def player_expected_threat(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per player: how much completed passes raised the chance of a goal within five actions.
 

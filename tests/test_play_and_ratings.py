@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from matchlab import schemas
-from matchlab.operators import ratings, reconciliation, sequences
+from matchlab.operators import players, ratings, reconciliation, sequences
 from matchlab.plans import identity, sql
 from matchlab.sources import exchange
 from matchlab.sources.tables import load_current_matches
@@ -102,6 +102,23 @@ def test_passes_are_received_across_empty_minutes(spark):
     assert sorted(map(tuple, found)) == [(1, "A", 10, 11, 1), (1, "B", 20, 22, 1), (1, "B", 21, 20, 1)]
 
 
+def test_possessions_run_on_over_empty_minutes(spark):
+    def event(i, minute, team, touch=True, period="FirstHalf"):
+        return i, 1, minute, 0, team, i, "Pass", "Successful", False, None, touch, period
+
+    events = [event(1, 0, "A"), event(2, 0, "B", False), event(3, 4, "A"), event(4, 4, "B"), event(5, 9, None), event(6, 9, "A"), event(7, 9, "A", True, "SecondHalf")]
+    found = sequences.possessions(spark.createDataFrame(events, EVENT + ", is_touch boolean, period string")).collect()
+    assert sorted((r.first_event_id, r.last_event_id, r.team_name, r.touches, r.seconds) for r in found) == [
+        (1, 3, "A", 2, 240), (4, 4, "B", 1, 0), (6, 6, "A", 1, 0), (7, 7, "A", 1, 0)]
+
+
+def test_percentiles_share_places_among_equal_rates(spark):
+    rates = spark.createDataFrame([(1, 0.0, 5.0), (2, 2.0, 5.0), (3, 2.0, 5.0), (4, 9.0, 5.0), (5, 1.0, 5.0)], "id long, a double, b double")
+    found = {(r.id, r.metric): r.percentile for r in players.rate_percentiles(rates).collect()}
+    assert [found[i, "a"] for i in range(1, 6)] == [0, 62.5, 62.5, 100, 25] and {found[i, "b"] for i in range(1, 6)} == {50}
+    assert [r.percentile for r in players.rate_percentiles(rates.where("id = 1")).collect()] == [None, None]
+
+
 def test_a_name_that_fits_both_sides_counts_for_neither(spark):
     matches = spark.createDataFrame([(1, "United", "City", 2, 1, 5, 4), (2, "United", "City", 0, 0, 1, 1)],
                                     "match_id long, home_team string, away_team string, fthg int, ftag int, hs int, as_ int")
