@@ -229,7 +229,9 @@ def long_text_counts(texts: DataFrame, model_path: str) -> DataFrame:
     pieces = F.regexp_extract_all(marked, F.lit(f"(?s).{{1,{CHUNK}}} *"), F.lit(0))
     parts = texts.select("text_key", F.posexplode(pieces).alias("part", "chunk")).withColumn("part", F.col("part").cast("long"))
     schema = "text_key string, part long, head string, inner long, tail string"
-    maps = parts.dropDuplicates(["text_key", "part"]).mapInArrow(map_chunks, schema)
+    # A stated number of partitions, since few but costly chunks would otherwise be merged into one.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    maps = parts.repartition(tasks, "text_key", "part").dropDuplicates(["text_key", "part"]).mapInArrow(map_chunks, schema)
     for _ in range(2):
         maps = maps.groupBy("text_key", F.floor(F.col("part") / NEIGHBOURS).alias("run")).applyInArrow(compose_run, schema)
     return maps.mapInArrow(close, "text_key string, n_tokens long")
