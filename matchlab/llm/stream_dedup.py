@@ -15,13 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.llm.corpus import without_blanks
-from matchlab.session import cut_lineage, scratch_path
+from matchlab.session import cut_lineage, disk_backed_state, scratch_path
 
-# State on disk; without file preallocation, which costs megabytes for each of very many small stores.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 SALTS = 16
 
 
@@ -55,16 +50,10 @@ def fold_into_state(documents: DataFrame, checkpoint: str) -> None:
     best = F.min(F.struct((-length).alias("order"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "locator"))
     state = (documents.withColumn("digest", text_digest(F.col("text"))).groupBy("digest")
              .agg(best.alias("keep"), F.count("*").alias("group_size")))
-    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
-    for key, value in STATE_CONF.items():
-        spark.conf.set(key, value)
-    try:
+    with disk_backed_state(spark):
         query = (state.writeStream.format("noop").outputMode("update")
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_state(spark: SparkSession, checkpoint: str) -> DataFrame:

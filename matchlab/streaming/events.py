@@ -1,28 +1,29 @@
 """Event feed as a stream: a deduplicated event table and running team-match counts.
 
 Files of event rows land in a folder in arrival order. A Structured Streaming
-query reads them and, per micro-batch, keeps only events whose id is new,
-writes them to the event table, and writes the batch's per team-match counts
-beside it. Late rows are never dropped (there is no watermark cut-off); a
-repeated delivery finds its id already stored and adds nothing.
-
-Each micro-batch writes into folders named by its batch id in overwrite mode,
-and compares only against earlier batches. When a batch is replayed after a
-failure (Spark re-runs the last uncommitted batch on restart), it rewrites the
-same folders with the same rows, so the tables stay exactly-once without any
-state kept in memory. Progress lives in the query's checkpoint folder, which
-must be on shared storage.
+query reads them, keeps only events whose id is new, writes each micro-batch's
+new events to the event table, and its counts per team-match beside it. The ids
+seen so far are the stream's keyed state, held on disk, so a micro-batch costs
+what its own rows cost, however long the history. Late rows are never dropped
+(there is no watermark cut-off); a repeated delivery finds its id already known
+and adds nothing.
+
+Each micro-batch writes into folders named by its batch id in overwrite mode.
+When a batch is replayed after a failure (Spark re-runs the last uncommitted
+batch on restart, from the state before it), it rewrites the same folders with
+the same rows, so the tables stay exactly-once. State and progress live in the
+query's checkpoint folder, which must be on shared storage.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab import schemas
+from matchlab.session import disk_backed_state
 
 BATCH_COLUMN = "batch_id"
 EVENT_COLUMNS = [f.name for f in schemas.MATCH_EVENTS.fields]
@@ -50,14 +51,6 @@ def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
             .parquet(landing_dir))
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return stored.where(F.col(BATCH_COLUMN) < batch_id)
-
-
 def team_match_counts(events: DataFrame) -> DataFrame:
     """Per (match_id, team_name) with a team: events, passes, completed passes, shots, goals, latest arrival."""
     is_pass = F.col("event_type") == "Pass"
@@ -71,24 +64,14 @@ def team_match_counts(events: DataFrame) -> DataFrame:
 
 
 def make_batch_writer(layout: StreamLayout):
-    """The ``foreachBatch`` function that appends new events and their counts for one micro-batch."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        arriving = batch.dropDuplicates(["id"])
-        seen = _earlier_batches(spark, layout.events_dir, batch_id)
-        if seen is not None:
-            touched = arriving.select("match_id").distinct()
-            seen_ids = seen.join(touched, "match_id", "left_semi").select("id")
-            arriving = arriving.join(seen_ids, "id", "left_anti")
-        new = arriving.select(*EVENT_COLUMNS).cache()
-        try:
-            (new.sortWithinPartitions("match_id", "id").write.mode("overwrite")
-             .parquet(f"{layout.events_dir}/{BATCH_COLUMN}={batch_id}"))
-            (team_match_counts(new).write.mode("overwrite")
-             .parquet(f"{layout.counts_dir}/{BATCH_COLUMN}={batch_id}"))
-        finally:
-            new.unpersist()
+    """The ``foreachBatch`` function that appends one micro-batch of new events and their counts."""
+
+    def write_batch(new: DataFrame, batch_id: int) -> None:
+        stored = f"{layout.events_dir}/{BATCH_COLUMN}={batch_id}"
+        new.select(*EVENT_COLUMNS).sortWithinPartitions("match_id", "id").write.mode("overwrite").parquet(stored)
+        # Counted from the stored rows: a second pass over the batch would go through the state again.
+        (team_match_counts(new.sparkSession.read.schema(schemas.MATCH_EVENTS).parquet(stored)).write.mode("overwrite")
+         .parquet(f"{layout.counts_dir}/{BATCH_COLUMN}={batch_id}"))
 
     return write_batch
 
@@ -96,12 +79,13 @@ def make_batch_writer(layout: StreamLayout):
 def run_event_stream(spark: SparkSession, landing_dir: str, layout: StreamLayout,
                      files_per_batch: int = 1) -> None:
     """Consume every file now in ``landing_dir`` (resuming from saved progress), then stop."""
-    query = (read_event_stream(spark, landing_dir, files_per_batch).writeStream
-             .foreachBatch(make_batch_writer(layout))
-             .option("checkpointLocation", layout.checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    with disk_backed_state(spark):
+        query = (read_event_stream(spark, landing_dir, files_per_batch).dropDuplicates(["id"]).writeStream
+                 .foreachBatch(make_batch_writer(layout))
+                 .option("checkpointLocation", layout.checkpoint_dir)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
 
 
 def read_event_table(spark: SparkSession, layout: StreamLayout) -> DataFrame:
