@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlab.sources.tables import flag, is_true
+from matchlab.sources.tables import clustered, flag, is_true
 
 DEFENSIVE_TYPES = ["Tackle", "Interception", "BallRecovery", "BlockedPass", "Clearance"]
 # Defensive actions that count toward PPDA (ball recoveries do not).
@@ -48,18 +48,22 @@ def action_flag_columns() -> list[Column]:
     ]
 
 
-def event_action_flags(events: DataFrame) -> DataFrame:
-    """One row per event id with the six action flags."""
-    return events.select("id", *action_flag_columns())
+def event_action_flags(events: DataFrame, *keep: str) -> DataFrame:
+    """One row per event id with the columns ``keep`` and the six action flags.
+
+    ``events`` may hold repeated deliveries. The flags are read first, so the
+    qualifier text never enters the shuffle that drops the repeats.
+    """
+    return clustered(events.select("id", *keep, *action_flag_columns()), "id").distinct()
 
 
 def team_event_aggregates(events: DataFrame) -> DataFrame:
     """Per (match_id, team_name): sums of the action flags, pass accuracy and high-press share.
 
-    Both shares are fractions, 0 when the denominator is 0.
+    Both shares are fractions, 0 when the denominator is 0. Repeated deliveries
+    of an event count once.
     """
-    flags = events.where(F.col("team_name").isNotNull()).select(
-        "match_id", "team_name", *action_flag_columns())
+    flags = event_action_flags(events.where(F.col("team_name").isNotNull()), "match_id", "team_name")
     agg = flags.groupBy("match_id", "team_name").agg(
         F.sum("pass_attempt").alias("passes"),
         F.sum("pass_completed").alias("completed"),

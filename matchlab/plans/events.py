@@ -10,20 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlab.operators import events as ev
-from matchlab.sources.tables import load_current_matches, load_events
+from matchlab.sources.tables import load_current_matches, load_events, read_table
 
 
 def event_action_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six 0/1 action flags per distinct event."""
-    e = load_events(spark, base_dir, "event_type", "outcome", "x", "end_x", "qualifiers")
-    return ev.event_action_flags(e)
+    return ev.event_action_flags(read_table(spark, base_dir, "match_events"))
 
 
 def team_event_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team-match sums of action flags, pass accuracy and high-press share."""
-    e = load_events(spark, base_dir, "match_id", "team_name", "event_type", "outcome", "x",
-                    "end_x", "qualifiers")
-    return ev.team_event_aggregates(e)
+    return ev.team_event_aggregates(read_table(spark, base_dir, "match_events"))
 
 
 def pass_decentralization(spark: SparkSession, base_dir: str) -> DataFrame:
