@@ -22,3 +22,8 @@ def deliveries(spark):
 
 def test_action_flags_have_one_row_per_event(deliveries):
     assert sorted((r.id, r.cross, r.high_press) for r in ev.event_action_flags(deliveries).collect()) == [(1, 0, 0), (2, 1, 0), (3, 0, 1)]
+
+
+def test_team_sums_count_each_event_once(deliveries):
+    sums = {r.team_name: (r.passes, r.crosses, r.defensive) for r in ev.team_event_aggregates(deliveries).collect()}
+    assert sums == {"Reds": (1, 1, 0), "Blues": (0, 0, 1)}
