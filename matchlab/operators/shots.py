@@ -17,7 +17,7 @@ from matchlab.functions.dates import match_clock
 from matchlab.functions.geometry import distance_to_goal, in_area, is_central
 from matchlab.functions.qualifiers import qualifier_list
 from matchlab.operators.events import is_completed_pass
-from matchlab.sources.tables import is_true
+from matchlab.sources.tables import clustered, is_true
 
 PRESSURE_RADIUS = 10.0
 BUILDUP_SECONDS = 60
@@ -39,22 +39,24 @@ def defensive_pressure(events: DataFrame, radius: float = PRESSURE_RADIUS) -> Da
     Events are keyed by pitch cells as wide as ``radius``, and each shot is sent
     to its own cell and the eight around it.
 
-    ``events`` are distinct events with id, match_id, minute, team_name, x, y
-    and is_shot.
+    ``events`` have id, match_id, minute, team_name, x, y and is_shot. They may
+    hold repeated deliveries: each event counts once. Repeats are dropped where
+    the join brings them together, so every event moves only once.
     """
     located = (F.col("team_name").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull())
-    shots = events.where(F.col("is_shot"))
+    shots = events.where(F.col("is_shot")).select("id", "match_id", "minute", "team_name", "x", "y").distinct()
     s = shots.where(located).select(
         F.col("id").alias("shot_id"), "match_id", "minute",
         F.col("team_name").alias("s_team"), F.col("x").alias("sx"), F.col("y").alias("sy"))
     for cell, at in (("cell_x", "sx"), ("cell_y", "sy")):
         own = F.floor(F.col(at) / radius)
         s = s.withColumn(cell, F.explode(F.sequence(own - 1, own + 1)))
-    o = events.where(located).select(
-        "match_id", "minute", F.col("team_name").alias("o_team"),
+    cells = ["match_id", "minute", "cell_x", "cell_y"]
+    o = clustered(events.where(located).select(
+        "id", "match_id", "minute", F.col("team_name").alias("o_team"),
         F.col("x").alias("ox"), F.col("y").alias("oy"),
-        F.floor(F.col("x") / radius).alias("cell_x"), F.floor(F.col("y") / radius).alias("cell_y"))
-    near = (s.join(o, ["match_id", "minute", "cell_x", "cell_y"])
+        F.floor(F.col("x") / radius).alias("cell_x"), F.floor(F.col("y") / radius).alias("cell_y")), *cells).distinct().drop("id")
+    near = (s.join(o, cells)
             .where((F.col("o_team") != F.col("s_team"))
                    & (F.abs(F.col("ox") - F.col("sx")) < radius)
                    & (F.abs(F.col("oy") - F.col("sy")) < radius))
@@ -77,19 +79,21 @@ def buildup_window(events: DataFrame, window_secs: int = BUILDUP_SECONDS) -> Dat
     window is sent to the at most two buckets it touches, so the join output is
     bounded by the seconds of two minutes per window, however busy the match.
 
-    ``events`` are distinct events with id, match_id, minute, second,
-    team_name, event_type, outcome, player_id and is_shot.
+    ``events`` have id, match_id, minute, second, team_name, event_type,
+    outcome, player_id and is_shot, and may hold repeated deliveries, each of
+    which counts once.
     """
     t = match_clock(F.col("minute"), F.col("second"))
-    seconds = (events.where(F.col("team_name").isNotNull())
-               .select("match_id", "team_name", t.alias("t"), is_completed_pass().alias("completed"), "player_id")
-               .groupBy("match_id", "team_name", "t").agg(
-                   F.count_if("completed").alias("passes"), F.collect_set("player_id").alias("players"))
-               .withColumn("bucket", F.floor(F.col("t") / window_secs)))
-    shots = events.where(F.col("is_shot")).select("id", "match_id", "team_name", t.alias("ts"))
+    buckets = ["match_id", "team_name", "bucket"]
+    plays = events.where(F.col("team_name").isNotNull()).select(
+        "id", "match_id", "team_name", t.alias("t"), is_completed_pass().alias("completed"), "player_id",
+        F.floor(t / window_secs).alias("bucket"))
+    seconds = clustered(plays, *buckets).distinct().groupBy(*buckets, "t").agg(
+        F.count_if("completed").alias("passes"), F.collect_set("player_id").alias("players"))
+    shots = events.where(F.col("is_shot")).select("id", "match_id", "team_name", t.alias("ts")).distinct()
     moments = shots.drop("id").where(F.col("team_name").isNotNull()).distinct().withColumn("bucket", F.explode(F.sequence(
         F.floor((F.col("ts") - window_secs) / window_secs), F.floor((F.col("ts") - 1) / window_secs))))
-    inside = (moments.join(seconds, ["match_id", "team_name", "bucket"])
+    inside = (moments.join(seconds, buckets)
               .where(F.col("t").between(F.col("ts") - window_secs, F.col("ts") - 1)))
     per_moment = inside.groupBy("match_id", "team_name", "ts").agg(
         F.sum("passes").alias("buildup_passes"),

@@ -21,7 +21,7 @@ from matchlab.operators.ordering import exact_percentiles, time_split_flag
 from matchlab.operators.reconciliation import team_sides
 from matchlab.plans.models import FULL_SHOT_FEATURES
 from matchlab.session import cut_lineage, scratch_path, sized_for_fitting
-from matchlab.sources.tables import is_true, load_current_matches, load_events, read_table
+from matchlab.sources.tables import distinct_events, is_true, load_current_matches, read_table
 
 
 def shot_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,10 +29,9 @@ def shot_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ``split`` is null for shots without coordinates, which no model learns from.
     """
-    events = load_events(spark, base_dir, "match_id", "minute", "second", "team_name", "event_type", "outcome",
-                         "player_id", "is_shot", "is_goal", "x", "y", "qualifiers")
+    events = read_table(spark, base_dir, "match_events")
     dates = load_current_matches(spark, base_dir).select("match_id", "match_date")
-    shots = events.where(is_true("is_shot"))
+    shots = distinct_events(events.where(is_true("is_shot")), "match_id", "minute", "team_name", "is_goal", "x", "y", "qualifiers")
     rows = (xg_features(shots.join(dates, "match_id", "left"))
             .join(shots.select(F.col("id").alias("shot_id"), "team_name", "minute"), "shot_id")
             .join(so.defensive_pressure(events).withColumnRenamed("id", "shot_id"), "shot_id")

@@ -26,7 +26,7 @@ from matchlab.plans.models import fit_xg, score, split_shots
 from matchlab.plans.players import distinct_players
 from matchlab.plans.roles import player_roles
 from matchlab.session import cut_lineage, sized_for_fitting
-from matchlab.sources.tables import is_true, load_current_matches, load_events
+from matchlab.sources.tables import is_true, load_current_matches, read_table
 
 PRESSURE_CAP = 5
 EXEMPLARS = 5
@@ -38,9 +38,8 @@ ROC_BUCKETS = 1 << 16
 
 def conversion_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Goal rate per level of defensive pressure (capped at 5) and of build-up players."""
-    events = load_events(spark, base_dir, "match_id", "minute", "second", "team_name", "event_type", "outcome",
-                         "player_id", "is_shot", "is_goal", "x", "y")
-    shots = events.where(is_true("is_shot")).select("id", is_true("is_goal").cast("int").alias("goal"))
+    events = read_table(spark, base_dir, "match_events")
+    shots = events.where(is_true("is_shot")).select("id", is_true("is_goal").cast("int").alias("goal")).distinct()
     rows = (shots.join(so.defensive_pressure(events), "id").join(so.buildup_window(events), "id")
             .select("goal", F.inline(F.array(
                 F.struct(F.lit("defensive_pressure").alias("feature"),

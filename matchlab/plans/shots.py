@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlab.functions.geometry import goalmouth_zone as zone_of, shot_geometry_columns
 from matchlab.operators import profile as po
 from matchlab.operators import shots as so
-from matchlab.sources.tables import load_current_matches, load_events, shots_only
+from matchlab.sources.tables import load_current_matches, load_events, read_table, shots_only
 
 
 def shot_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,14 +38,13 @@ def away_shots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def defensive_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shot: opposing events within 10 units on both axes in the same match minute."""
-    e = load_events(spark, base_dir, "match_id", "minute", "team_name", "x", "y", "is_shot")
+    e = read_table(spark, base_dir, "match_events")
     return so.defensive_pressure(e)
 
 
 def buildup_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shot: completed passes and distinct players of its team in the 60 s before it."""
-    e = load_events(spark, base_dir, "match_id", "minute", "second", "team_name", "event_type",
-                    "outcome", "player_id", "is_shot")
+    e = read_table(spark, base_dir, "match_events")
     return so.buildup_window(e)
 
 

@@ -27,3 +27,8 @@ def test_action_flags_have_one_row_per_event(deliveries):
 def test_team_sums_count_each_event_once(deliveries):
     sums = {r.team_name: (r.passes, r.crosses, r.defensive) for r in ev.team_event_aggregates(deliveries).collect()}
     assert sums == {"Reds": (1, 1, 0), "Blues": (0, 0, 1)}
+
+
+def test_shot_surroundings_count_each_event_once(deliveries):
+    assert [tuple(r) for r in so.defensive_pressure(deliveries).collect()] == [(1, 1)]
+    assert [tuple(r) for r in so.buildup_window(deliveries).collect()] == [(1, 1, 1, 0)]
