@@ -29,15 +29,16 @@ from matchlab.operators import matches as mo
 from matchlab.operators import shots as so
 from matchlab.plans.expected_goals import scored_shots, summed_by_team
 from matchlab.session import cut_lineage, scratch_path, sized_for_fitting
-from matchlab.sources.tables import is_true, load_current_matches, load_events, read_table
+from matchlab.sources.tables import distinct_events, is_true, load_current_matches, read_table
 
 GEOMETRY = ["distance_to_goal", "angle_to_goal", "dist_squared", "dist_angle", "is_in_area", "is_central"]
 FLAGS = [name for name, _ in EXACT_FLAGS]
 PRESSURE_BUILDUP = ["defensive_pressure", "buildup_passes", "buildup_unique_players", "buildup_decentralized"]
 PROVISIONAL_FEATURES = GEOMETRY + FLAGS + PRESSURE_BUILDUP
 ZONE_DUMMIES = [f"porteria_zone_{z}" for z in GOALMOUTH_ZONES]
-EVENT_COLUMNS = ("match_id", "minute", "second", "team_name", "player_id", "player_name", "event_type",
-                 "outcome", "x", "y", "end_x", "goal_mouth_y", "goal_mouth_z", "is_shot", "is_goal", "qualifiers")
+SHOT_COLUMNS = ("match_id", "minute", "second", "team_name", "player_id", "player_name", "x", "y",
+                "goal_mouth_y", "goal_mouth_z", "is_goal", "qualifiers")
+CONTEXT_COLUMNS = ("match_id", "minute", "team_name", "player_id", "event_type", "outcome", "x", "is_goal")
 ROLLED = ["goals_for", "goals_against", "shots_for", "shots_against", "sot_for", "sot_against",
           "corners_for", "cards_for", "points", "xg_for", "pass_accuracy", "progressive_passes",
           "big_chances", "high_press_pct", "crosses"]
@@ -71,9 +72,9 @@ def canonical_team(df: DataFrame, col: str, aliases: DataFrame, source: str) ->
 
 
 def canonical_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct events with ``team_name`` resolved to the canonical club."""
+    """Event deliveries, repeats included, with ``team_name`` resolved to the canonical club."""
     aliases = read_table(spark, base_dir, "team_aliases")
-    return canonical_team(load_events(spark, base_dir, *EVENT_COLUMNS), "team_name", aliases, "events")
+    return canonical_team(read_table(spark, base_dir, "match_events"), "team_name", aliases, "events")
 
 
 def canonical_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,8 +85,11 @@ def canonical_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shot_base(events: DataFrame) -> DataFrame:
-    """Per shot: geometry, exact qualifier flags, pressure, build-up, goal-mouth zone and its dummies."""
-    shots = events.where(is_true("is_shot"))
+    """Per shot: geometry, exact qualifier flags, pressure, build-up, goal-mouth zone and its dummies.
+
+    ``events`` may hold repeated deliveries.
+    """
+    shots = distinct_events(events.where(is_true("is_shot")), *SHOT_COLUMNS)
     zone = goalmouth_zone(F.col("goal_mouth_y"), F.col("goal_mouth_z"))
     base = shots.select(
         "id", "match_id", "team_name", "player_id", "player_name", "minute", "second", "x", "y",
@@ -132,7 +136,7 @@ def scored_shot_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_context(spark: SparkSession, base_dir: str, shots: DataFrame) -> DataFrame:
     """Per (match_id, canonical team): xG debt, PPDA, passers, momentum, referee rates, altitude, clutch."""
-    events = canonical_events(spark, base_dir)
+    events = distinct_events(canonical_events(spark, base_dir), *CONTEXT_COLUMNS)
     matches = canonical_matches(spark, base_dir)
     keys = ["match_id", "team_name"]
     per_team = (events.groupBy(*keys).agg(F.lit(0).alias("_k")).drop("_k")
