@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlab import schemas
 from matchlab.functions.dates import DAY_FIRST_PATTERN
-from matchlab.sources.tables import current_matches, with_match_date
+from matchlab.sources.tables import ROWS_PER_TASK, clustered, current_matches, with_match_date
 
 # Target rows per written file of the event table.
 ROWS_PER_FILE = 2_000_000
@@ -20,20 +20,21 @@ ROWS_PER_FILE = 2_000_000
 
 def distinct_event_rows(events: DataFrame) -> DataFrame:
     """Distinct event deliveries; repeats are exact copies, nothing else is dropped."""
-    return events.distinct()
+    return clustered(events, "id").distinct()
 
 
 def write_events_table(events: DataFrame, out_dir: str, files: int | None = None) -> None:
-    """Write events range-partitioned and sorted by (match_id, id).
+    """Write the distinct events range-partitioned and sorted by (match_id, id).
 
     Range partitioning on the pair keeps each file's matches contiguous (tight
     min/max statistics, so a per-match read skips other files) while a match
     holding a large share of the feed is split over several files instead of
-    landing in one task.
+    landing in one task. Repeated deliveries share a range, so they are dropped
+    there and every row moves only once.
     """
     if files is None:
-        files = max(1, events.sparkSession.sparkContext.defaultParallelism)
-    (events.repartitionByRange(files, "match_id", "id")
+        files = max(1, events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // ROWS_PER_TASK))
+    (events.repartitionByRange(files, "match_id", "id").distinct()
      .sortWithinPartitions("match_id", "id")
      .write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(out_dir))
 

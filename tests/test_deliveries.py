@@ -32,3 +32,9 @@ def test_team_sums_count_each_event_once(deliveries):
 def test_shot_surroundings_count_each_event_once(deliveries):
     assert [tuple(r) for r in so.defensive_pressure(deliveries).collect()] == [(1, 1)]
     assert [tuple(r) for r in so.buildup_window(deliveries).collect()] == [(1, 1, 1, 0)]
+
+
+def test_landed_table_holds_each_event_once(spark, deliveries):
+    path = scratch_path(spark, "landed")
+    landing.write_events_table(deliveries, path, files=2)
+    assert sorted(r.id for r in landing.read_events_table(spark, path).collect()) == [1, 2, 3]
