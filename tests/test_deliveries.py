@@ -38,3 +38,10 @@ def test_landed_table_holds_each_event_once(spark, deliveries):
     path = scratch_path(spark, "landed")
     landing.write_events_table(deliveries, path, files=2)
     assert sorted(r.id for r in landing.read_events_table(spark, path).collect()) == [1, 2, 3]
+
+
+def test_csv_export_is_compressed_and_read_back_whole(spark, deliveries):
+    path = scratch_path(spark, "csv")
+    exchange.export_csv(landing.distinct_event_rows(deliveries), path)
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(path).inputFiles())
+    assert sorted(exchange.import_csv(spark, path, "match_events").collect(), key=lambda r: r.id) == sorted(deliveries.distinct().collect(), key=lambda r: r.id)
