@@ -1,8 +1,11 @@
 """Landing jobs on rows made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from matchlab.operators.identity import identity_map
 from matchlab.plans import matches
 from matchlab.session import scratch_path
+from matchlab.sources import tables
 from matchlab.sources.payloads import payload_events
 
 
@@ -28,3 +31,11 @@ def test_matches_are_stored_with_a_report_of_unparsed_dates(spark, root):
     report = spark.read.schema("match_id long, date string, reason string").json(f"{path}-unparsed-dates").collect()
     assert {r.match_id for r in report} == undated
     assert all(r.reason for r in report)
+
+
+def test_tasks_of_a_large_table_stay_small_however_well_its_rows_compress(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10_000)
+    rows = tables.clustered(spark.range(60_000), "id").distinct()
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(tasks) == 60_000
+    assert max(tasks) <= 10_000
