@@ -10,7 +10,7 @@ No window ever holds a whole match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlab.functions.dates import match_clock
@@ -28,6 +28,18 @@ QUALITY_WEIGHTS = {"big_chance": 0.38, "in_area": 0.18, "counter": 0.12, "centra
                    "distance": 0.22}
 
 
+def near_moments(events: DataFrame, moments: DataFrame, *keys: str) -> DataFrame:
+    """The rows of ``events`` whose ``keys`` also occur in ``moments`` for the same match; a few others may stay.
+
+    Each match's keys become one list of hashes that every task holds, so most
+    events are left out before a shuffle. The list grows with the match's
+    length, not with its events. Rows that only share a hash are for the
+    following join to drop.
+    """
+    listed = moments.groupBy(F.col("match_id").alias("_match")).agg(F.collect_set(F.hash(*keys)).alias("_hashes"))
+    return events.join(F.broadcast(listed), (F.col("match_id") == F.col("_match")) & F.array_contains("_hashes", F.hash(*keys)), "left_semi")
+
+
 def defensive_pressure(events: DataFrame, radius: float = PRESSURE_RADIUS) -> DataFrame:
     """Per shot: other-team events in the same match and minute within ``radius`` on both axes.
 
@@ -37,7 +49,8 @@ def defensive_pressure(events: DataFrame, radius: float = PRESSURE_RADIUS) -> Da
     this measures closeness in the two teams' mirrored frames.
 
     Events are keyed by pitch cells as wide as ``radius``, and each shot is sent
-    to its own cell and the eight around it.
+    to its own cell and the eight around it. Only events of a minute and strip
+    of cells that some shot of the match reaches are moved.
 
     ``events`` have id, match_id, minute, team_name, x, y and is_shot. They may
     hold repeated deliveries: each event counts once. Repeats are dropped where
@@ -52,10 +65,11 @@ def defensive_pressure(events: DataFrame, radius: float = PRESSURE_RADIUS) -> Da
         own = F.floor(F.col(at) / radius)
         s = s.withColumn(cell, F.explode(F.sequence(own - 1, own + 1)))
     cells = ["match_id", "minute", "cell_x", "cell_y"]
-    o = clustered(events.where(located).select(
+    others = events.where(located).select(
         "id", "match_id", "minute", F.col("team_name").alias("o_team"),
         F.col("x").alias("ox"), F.col("y").alias("oy"),
-        F.floor(F.col("x") / radius).alias("cell_x"), F.floor(F.col("y") / radius).alias("cell_y")), *cells).distinct().drop("id")
+        F.floor(F.col("x") / radius).alias("cell_x"), F.floor(F.col("y") / radius).alias("cell_y"))
+    o = clustered(near_moments(others, s, "minute", "cell_x"), *cells).distinct().drop("id")
     near = (s.join(o, cells)
             .where((F.col("o_team") != F.col("s_team"))
                    & (F.abs(F.col("ox") - F.col("sx")) < radius)
@@ -74,10 +88,11 @@ def buildup_window(events: DataFrame, window_secs: int = BUILDUP_SECONDS) -> Dat
     non-null players of any event, ``buildup_decentralized`` 1 if more than 3.
     Shots with no team get zeros.
 
-    Events are first reduced to one row per match, team and second, and shots of
-    one second share one window. Seconds are keyed by clock minute bucket; each
-    window is sent to the at most two buckets it touches, so the join output is
-    bounded by the seconds of two minutes per window, however busy the match.
+    Most events outside all windows are left out before any shuffle. The others
+    are reduced to one row per match, team and second, and shots of one second
+    share one window. Seconds are keyed by clock minute bucket; each window is
+    sent to the at most two buckets it touches, so the join output is bounded by
+    the seconds of two minutes per window, however busy the match.
 
     ``events`` have id, match_id, minute, second, team_name, event_type,
     outcome, player_id and is_shot, and may hold repeated deliveries, each of
@@ -88,11 +103,18 @@ def buildup_window(events: DataFrame, window_secs: int = BUILDUP_SECONDS) -> Dat
     plays = events.where(F.col("team_name").isNotNull()).select(
         "id", "match_id", "team_name", t.alias("t"), is_completed_pass().alias("completed"), "player_id",
         F.floor(t / window_secs).alias("bucket"))
-    seconds = clustered(plays, *buckets).distinct().groupBy(*buckets, "t").agg(
-        F.count_if("completed").alias("passes"), F.collect_set("player_id").alias("players"))
     shots = events.where(F.col("is_shot")).select("id", "match_id", "team_name", t.alias("ts")).distinct()
-    moments = shots.drop("id").where(F.col("team_name").isNotNull()).distinct().withColumn("bucket", F.explode(F.sequence(
-        F.floor((F.col("ts") - window_secs) / window_secs), F.floor((F.col("ts") - 1) / window_secs))))
+
+    def touched(width: int) -> Column:
+        """One row for each stretch of ``width`` seconds that the window before ``ts`` touches."""
+        return F.explode(F.sequence(F.floor((F.col("ts") - window_secs) / width), F.floor((F.col("ts") - 1) / width)))
+
+    windows = shots.drop("id").where(F.col("team_name").isNotNull()).distinct()
+    moments = windows.withColumn("bucket", touched(window_secs))
+    step = max(1, window_secs // 4)  # shorter than a bucket, to leave out more events
+    near = near_moments(plays.withColumn("step", F.floor(F.col("t") / step)), windows.withColumn("step", touched(step)), "team_name", "step")
+    seconds = clustered(near.drop("step"), *buckets).distinct().groupBy(*buckets, "t").agg(
+        F.count_if("completed").alias("passes"), F.collect_set("player_id").alias("players"))
     inside = (moments.join(seconds, buckets)
               .where(F.col("t").between(F.col("ts") - window_secs, F.col("ts") - 1)))
     per_moment = inside.groupBy("match_id", "team_name", "ts").agg(

@@ -34,6 +34,19 @@ def test_shot_surroundings_count_each_event_once(deliveries):
     assert [tuple(r) for r in so.buildup_window(deliveries).collect()] == [(1, 1, 1, 0)]
 
 
+def test_team_without_any_action_keeps_its_row(spark, deliveries):
+    start = deliveries.where("id = 3").selectExpr("* except (id, event_type, team_name)", "9L as id", "'Start' as event_type", "'Greens' as team_name")
+    sums = {r.team_name: (r.passes, r.defensive, r.pass_accuracy) for r in ev.team_event_aggregates(deliveries.unionByName(start)).collect()}
+    assert sums == {"Reds": (1, 0, 1.0), "Blues": (0, 1, 0.0), "Greens": (0, 0, 0.0)}
+
+
+def test_only_events_near_a_shot_are_moved(spark):
+    events = spark.createDataFrame([(i, match, i // 10) for match in (1, 2, None) for i in range(900)], "id int, match_id int, minute int")
+    shots = spark.createDataFrame([(1, 5), (1, 5), (1, 40), (2, 7), (None, 8), (3, 9)], "match_id int, minute int")
+    kept = so.near_moments(events, shots, "minute").groupBy("match_id", "minute").count().collect()
+    assert sorted(map(tuple, kept)) == [(1, 5, 10), (1, 40, 10), (2, 7, 10)]
+
+
 def test_landed_table_holds_each_event_once(spark, deliveries):
     path = scratch_path(spark, "landed")
     landing.write_events_table(deliveries, path, files=2)
