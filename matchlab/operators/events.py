@@ -20,6 +20,10 @@ PROGRESSIVE_GAIN = 15.0
 HIGH_PRESS_X = 60.0
 PPDA_MIN_X = 40.0
 LATE_MINUTE = 75
+# Names of the summed action flags, in the order of ``action_flag_columns``.
+FLAG_SUMS = ["passes", "completed", "progressive", "crosses", "defensive", "high_press"]
+# Parts in which a match's events are de-duplicated, so that a match with much of the feed is spread over tasks.
+MATCH_SLICES = 32
 
 
 def is_pass() -> Column:
@@ -63,15 +67,16 @@ def team_event_aggregates(events: DataFrame) -> DataFrame:
     Both shares are fractions, 0 when the denominator is 0. Repeated deliveries
     of an event count once.
     """
-    flags = event_action_flags(events.where(F.col("team_name").isNotNull()), "match_id", "team_name")
-    agg = flags.groupBy("match_id", "team_name").agg(
-        F.sum("pass_attempt").alias("passes"),
-        F.sum("pass_completed").alias("completed"),
-        F.sum("progressive").alias("progressive"),
-        F.sum("cross").alias("crosses"),
-        F.sum("defensive").alias("defensive"),
-        F.sum("high_press").alias("high_press"),
-    )
+    named = events.where(F.col("team_name").isNotNull())
+    acts = F.coalesce(is_pass() | F.col("event_type").isin(DEFENSIVE_TYPES), F.lit(False))
+    # One number holds an event's flags. Slices of a match bring repeats together and leave few partial sums to move.
+    packed = sum((F.shiftleft(column, bit) for bit, column in enumerate(action_flag_columns())), F.lit(0))
+    acting = clustered(named.where(acts).select("match_id", "team_name", packed.alias("flags"), "id", F.pmod("id", F.lit(MATCH_SLICES)).alias("slice")),
+                       "match_id", "slice").distinct()
+    # Other events have no flag and add nothing to the sums, so their repeats may stay; they only keep their team's row.
+    others = named.where(~acts).select("match_id", "team_name", F.lit(0).alias("flags"))
+    agg = acting.select(others.columns).union(others).groupBy("match_id", "team_name").agg(
+        *[F.sum(F.getbit("flags", F.lit(bit))).alias(name) for bit, name in enumerate(FLAG_SUMS)])
     return agg.select(
         "*",
         F.coalesce(F.try_divide(F.col("completed"), F.col("passes")), F.lit(0.0)).alias("pass_accuracy"),
