@@ -15,6 +15,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ WINDOW = 4096
 DOCUMENT_END = 2
 SHARD = 1024  # documents that share one index
 K1, B = 1.2, 0.75
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -36,18 +37,16 @@ PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long,
 # and ASCII: endings after an apostrophe, runs of letters, digits and runs of other
 # characters. A stretch between spaces or line feeds with any other character stays whole.
 LETTER = "a-zA-ZÀ-ÖØ-öø-įı-ɏ"
-OTHER = f"[^\\x00-\\x7f{LETTER}]"
-UNITS = f"[{LETTER}]+|[0-9]|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[^\\s0-9{LETTER}]+"
-WITH_OTHER, PLAIN_UNITS = re.compile(OTHER), re.compile(UNITS, re.ASCII)
-MIXED_UNITS = re.compile(f"(?<![^ \\n])[^ \\n]*?{OTHER}[^ \\n]*|{UNITS}", re.ASCII)
+WITH_OTHER = re.compile(f"[^\\x00-\\x7f{LETTER}]")
+UNITS = re.compile(f"[{LETTER}]+|[0-9]|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[^\\s0-9{LETTER}]+", re.ASCII)
+LETTERS = re.compile(f"[{LETTER}]+")
 
 
 class WordTokens(dict):
-    """Token ids of the units of texts, as bytes, kept for those met most recently.
+    """Token ids, as bytes, of stretches between blanks and of their units, kept for those met most recently.
 
-    Blanks between units yield no token, so a text's ids are those of its units
-    in order. A text that holds one of the tokenizer's special strings is
-    tokenized whole.
+    Blanks yield no token, so a text's ids are those of its stretches in order.
+    A text that holds one of the tokenizer's special strings is tokenized whole.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -59,23 +58,45 @@ class WordTokens(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # How the tokenizer's model spells letters beyond ASCII.
+        letters = "".join(LETTERS.findall("".join(map(chr, range(0x250))))).lower()
+        self.spelling = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters if c.isalpha() and not c.isascii()}
+        self.before: dict[str, bytes] = {}  # what was kept until the last time that it got too much
+
+    def __missing__(self, stretch: str) -> bytes:
+        found = self.before.get(stretch)
+        self[stretch] = found = self.looked_up(stretch) if found is None else found
+        return found
+
+    def looked_up(self, stretch: str) -> bytes:
+        """The ids of a stretch or unit that isn't kept yet."""
+        if LETTERS.fullmatch(stretch):  # normalizing only lowers these
+            spelled = stretch.lower() if stretch.isascii() else stretch.lower().translate(self.spelling)
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+        if WITH_OTHER.search(stretch) or (units := UNITS.findall(stretch)) == [stretch]:
+            return self.encoded(stretch)
+        return b"".join(map(self.__getitem__, units))
+
+    def encoded(self, text: str) -> bytes:
+        """The ids that the whole tokenizer gives for ``text``."""
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> np.ndarray:
         """All token ids of ``text`` and the document end."""
-        if any(s in text for s in self.special):
-            units = [text]
-        else:
-            units = (MIXED_UNITS if WITH_OTHER.search(text) else PLAIN_UNITS).findall(text)
         if len(self) > KEPT_WORDS:
+            self.before = self.copy()
             self.clear()
-        new = {u for u in units if u not in self}
-        words = {u for u in new if u.isascii() and u.isalpha()}  # normalizing only lowers these
-        for word in words:
-            self[word] = array("I", [token.id for token in self.tokenizer.model.tokenize(word.lower())]).tobytes()
-        rest = list(new - words)
-        for unit, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self[unit] = array("I", found.ids).tobytes()
-        return np.frombuffer(b"".join([*map(self.__getitem__, units), DOCUMENT_END.to_bytes(4, "little")]), "<u4")
+        if any(s in text for s in self.special):
+            parts = [self.encoded(text)]
+        else:
+            parts = map(self.__getitem__, text.replace("\n", " ").split(" "))
+        return np.frombuffer(b"".join([*parts, DOCUMENT_END.to_bytes(4, "little")]), "<u4")
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer_path: str) -> WordTokens:
+    """The words that this Python process has met; tasks that follow each other in it share them."""
+    return WordTokens(tokenizer_path)
 
 
 def tokenized(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -86,7 +107,7 @@ def tokenized(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_path)
+        words = word_tokens(tokenizer_path)
         sequence = TaskContext.get().partitionId() << 33
         for batch in batches:
             rows = []

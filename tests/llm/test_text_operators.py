@@ -122,6 +122,18 @@ def test_units_of_a_text_give_the_tokenizer_ids():
         assert words.ids(text).tolist() == [*expected, retrieval_packing.DOCUMENT_END]
 
 
+def test_words_in_use_outlast_the_limit_of_kept_words(monkeypatch):
+    words = retrieval_packing.WordTokens(tokenizer("word_bpe_49k.json"))
+    letters = "\u023a\u0181 \u0130"  # their lower-case forms lie outside the letters' own range or need two characters
+    expected = words.tokenizer.encode(letters, add_special_tokens=False).ids
+    assert words.ids(letters).tolist() == [*expected, retrieval_packing.DOCUMENT_END]
+    monkeypatch.setattr(retrieval_packing, "KEPT_WORDS", 2)
+    first = words.ids("one, two three").tolist()
+    words.ids("two")
+    words.tokenizer = None  # only what was kept can be used now
+    assert words.ids("one, two three").tolist() == first
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
