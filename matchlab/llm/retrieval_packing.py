@@ -29,7 +29,7 @@ WINDOW = 4096
 DOCUMENT_END = 2
 SHARD = 1024  # documents that share one index
 K1, B = 1.2, 0.75
-KEPT_WORDS = 400_000
+KEPT_WORDS, KEPT_LENGTH = 400_000, 100  # longer words are rarely met again
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -65,7 +65,9 @@ class WordTokens(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         found = self.before.get(stretch)
-        self[stretch] = found = self.looked_up(stretch) if found is None else found
+        found = self.looked_up(stretch) if found is None else found
+        if len(stretch) <= KEPT_LENGTH:
+            self[stretch] = found
         return found
 
     def looked_up(self, stretch: str) -> bytes:
